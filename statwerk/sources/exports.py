@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statwerk.functions.codes import clean_region_code, in_state_scope
-from statwerk.functions.text import clean_line, field, split_fields
+from statwerk.functions.text import clean_line, field, split_fields, strip_ws
 
 FOOTER_PREFIX = "_"
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}"
@@ -27,8 +27,7 @@ def read_export_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """
     raw = (spark.read.option("wholetext", True).text(paths)
            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")))
-    return raw.select("file_path", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
-        .filter(~((F.col("line") == "") & (F.col("line_no") > 0) & F.lit(False)))
+    return raw.select("file_path", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
 def path_segment(path: Column, after: str, offset: int = 0) -> Column:
@@ -77,7 +76,8 @@ def with_region(rows: DataFrame, code_field: int) -> DataFrame:
 
 def region_status(geography: DataFrame) -> DataFrame:
     """Per region code: whether an active catalogue row exists."""
-    return geography.groupBy("region_code").agg(F.max(F.col("is_active").cast("int")).alias("_active"))
+    return (geography.groupBy(strip_ws(F.col("region_code")).alias("region_code"))
+            .agg(F.max(F.col("is_active").cast("int")).alias("_active")))
 
 
 def split_by_region(rows: DataFrame, geography: DataFrame, require_active: bool = True,
@@ -119,3 +119,42 @@ def emit_cells(rows: DataFrame, ids: list[str], cells: list[tuple[dict, Column]]
                   for n in names]
         structs.append(F.struct(*fields, value.alias("value")))
     return rows.select(*ids, F.inline(F.array(*structs))).filter(F.col("value").isNotNull())
+
+
+# Source tables of the three export layouts.
+ESTABLISHMENTS_TABLE = "52111-01-02-4"
+CARE_TABLE = "22421-02i"
+GDP_TABLE = "82711-01i"
+
+
+def establishment_rows(lines: DataFrame) -> DataFrame:
+    """Data rows of the establishments-by-size exports.
+
+    Six preamble lines, then data up to the footer; rows with fewer than eight
+    fields are skipped. Adds the cleaned ``region_code``.
+    """
+    rows = locate_block(export_lines_of(lines, ESTABLISHMENTS_TABLE), 6)
+    return with_region(rows.filter(F.size("fields") >= 8), 1)
+
+
+def care_rows(lines: DataFrame) -> DataFrame:
+    """Data rows of the care-recipient exports: after the unit row (``Anzahl`` in
+    the fifth field) and before the footer, with at least eight fields."""
+    rows = export_lines_of(lines, CARE_TABLE)
+    unit_row = F.regexp_replace(field(F.col("fields"), 4), r"^\s+|\s+$", "") == F.lit("Anzahl")
+    block = locate_block(rows, 0, start_marker=unit_row)
+    return with_region(block.filter(F.size("fields") >= 8), 1)
+
+
+def gdp_rows(lines: DataFrame) -> DataFrame:
+    """Data rows of the GDP exports: line 10 up to the footer, at least 15 fields."""
+    block = locate_block(export_lines_of(lines, GDP_TABLE), 10)
+    return with_region(block.filter(F.size("fields") >= 15), 1)
+
+
+def located_export_rows(lines: DataFrame) -> DataFrame:
+    """Data rows of all three layouts as ``(file_path, line_no, region_code)``."""
+    cols = ["file_path", "line_no", "region_code"]
+    return (establishment_rows(lines).select(*cols)
+            .unionByName(care_rows(lines).select(*cols))
+            .unionByName(gdp_rows(lines).select(*cols)))
