@@ -259,12 +259,11 @@ def composition(facts: DataFrame, indicator: int, dim: str, groups: dict[str, li
                        *[pct(name, "total").alias(f"pct_{name}") for name in groups])
 
 
-def category_profile(facts: DataFrame, first: int, second: int, key: str,
+def category_profile(facts: DataFrame, first: int, second: int, categories: list[str],
                      first_name: str, second_name: str, ratio_name: str) -> DataFrame:
-    """Per category (total included): both measures, percent of their total rows and their ratio."""
+    """Per listed category (total included): both measures, percent of their total rows and their ratio."""
     ind, cat = F.col("indicator_id"), F.col("category")
-    rows = facts.filter(ind.isin(first, second) & plain_breakdowns()
-                        & ((cat == TOTAL) | category_has_key(key)))
+    rows = facts.filter(ind.isin(first, second) & plain_breakdowns() & cat.isin([TOTAL] + categories))
     wide = (rows.groupBy("region_code", "year", "category")
             .agg(value_in(ind == first).alias(first_name), value_in(ind == second).alias(second_name))
             .dropna(subset=[first_name, second_name]))

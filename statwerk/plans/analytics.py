@@ -123,9 +123,13 @@ def composition_percentages_job(spark: SparkSession, folder: str) -> DataFrame:
     return panel.composition(facts_of(spark, folder), POPULATION_BY_AGE, "age_group", AGE_GROUPS)
 
 
+# Operator types of hospitals.
+HOSPITAL_OPERATORS = ["operator:public", "operator:private", "operator:nonprofit"]
+
+
 def category_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hospitals and beds per operator type."""
-    return panel.category_profile(facts_of(spark, folder), HOSPITALS, BEDS, "operator",
+    return panel.category_profile(facts_of(spark, folder), HOSPITALS, BEDS, HOSPITAL_OPERATORS,
                                   "hospitals", "beds", "beds_per_hospital")
 
 

@@ -292,3 +292,62 @@ def export_indicator_series_job(spark: SparkSession, folder: str) -> DataFrame:
     """Establishments by size (totals) of every region, as written to a CSV export."""
     t = Tables(spark, folder)
     return export_series(facts_of(spark, folder), t.geography, 22)
+
+
+# Eight block characters of rising height for text sparklines.
+SPARK_BLOCKS = "▁▂▃▄▅▆▇█"
+
+
+def sparkline(points: F.Column) -> F.Column:
+    """A text chart of an array of ``(year, value)`` structs, scaled between its minimum and maximum."""
+    ordered = F.array_sort(points)
+    values = F.transform(ordered, lambda p: p["value"].cast("double"))
+    lo, hi = F.array_min(values), F.array_max(values)
+    span = F.when(hi > lo, hi - lo)
+
+    def level(v):
+        return F.coalesce(F.floor((v - lo) / span * 7.999).cast("int"), F.lit(3))
+
+    chars = F.transform(values, lambda v: F.substring(F.lit(SPARK_BLOCKS), level(v) + 1, 1))
+    return F.array_join(chars, "")
+
+
+def sector_employment_report(facts: DataFrame, region: str, indicator: int = EMPLOYEES_BY_SECTOR) -> DataFrame:
+    """Per sector of one region: summary statistics, changes, peak year, latest share and a chart.
+
+    Each sector's history (at most one point per year) is gathered into an
+    array, so every figure comes from one grouped pass over the region's rows.
+    """
+    rows = facts.filter((F.col("region_code") == region) & (F.col("indicator_id") == indicator)
+                        & plain_breakdowns())
+    totals = (rows.filter(F.col("is_total"))
+              .select("year", F.col("value").alias("_total")))
+    parts = rows.filter(category_has_key("sector")).join(totals, "year", "left")
+    agg = parts.groupBy("region_code", "category").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.min_by("value", "year").alias("first_value"), F.max_by("value", "year").alias("last_value"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg(F.col("value").cast("double")).alias("mean"),
+        F.max_by("year", F.struct("value", "year")).alias("peak_year"),
+        F.max_by(pct("value", "_total"), "year").alias("latest_share_pct"),
+        F.collect_list(F.struct("year", "value")).alias("_points"))
+    change = F.col("last_value") - F.col("first_value")
+    years = F.col("last_year") - F.col("first_year")
+    cagr = F.when((years > 0) & (F.col("first_value") > 0) & (F.col("last_value") >= 0),
+                  (F.pow(F.col("last_value").cast("double") / F.col("first_value").cast("double"),
+                         F.lit(1.0) / years) - 1) * 100)
+    return agg.select(
+        "region_code", "category", "points", "first_year", "last_year", "first_value", "last_value",
+        change.alias("change"), pct(change, "first_value").alias("change_pct"), cagr.alias("cagr_pct"),
+        "min_value", "max_value", "mean", "peak_year", "latest_share_pct",
+        sparkline(F.col("_points")).alias("chart"))
+
+
+# The report's city: the municipality of the benchmark urban district.
+REPORT_REGION = "05112000"
+
+
+def sector_employment_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The city report on employment by sector for the benchmark city."""
+    return sector_employment_report(facts_of(spark, folder), REPORT_REGION)
