@@ -24,7 +24,10 @@ def with_current_facts(body: str) -> str:
     if "current_facts" not in body:
         return body
     prefix = _read(_FACTS_CTE).rstrip()
-    stripped = body.lstrip()
+    lines = body.strip().splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    stripped = "\n".join(lines).lstrip()
     if stripped[:4].upper() == "WITH":
         return prefix + ",\n" + stripped[4:].lstrip()
     return prefix + "\n" + stripped
