@@ -42,7 +42,7 @@ def plain(text: Column) -> Column:
 def comma_decimal(text: Column) -> Column:
     t = strip_ws(text)
     t = F.when(t.isin(SUPPRESSION_MARKS), F.lit(None)).otherwise(t)
-    t = F.regexp_replace(F.regexp_replace(t, r"[\s ]", ""), ",", ".")
+    t = F.regexp_replace(F.regexp_replace(t, r"[\s\u00A0]", ""), ",", ".")
     return to_decimal(t)
 
 
@@ -53,13 +53,13 @@ def comma_strict(text: Column) -> Column:
 
 
 def mixed(text: Column) -> Column:
-    t = F.regexp_replace(text, r"[\s ]", "")
+    t = F.regexp_replace(text, r"[\s\u00A0]", "")
     t = F.when(t.contains(","), F.regexp_replace(F.regexp_replace(t, r"\.", ""), ",", ".")).otherwise(t)
     return to_decimal(t)
 
 
 def comma_grouped(text: Column) -> Column:
-    return to_decimal(F.regexp_replace(text, r"[,\s ]", ""))
+    return to_decimal(F.regexp_replace(text, r"[,\s\u00A0]", ""))
 
 
 def integer_grouped(text: Column) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expressions; ﻿ is the byte-order mark,   a no-break space.
-_EDGE_WS = r"^[\s ﻿]+|[\s ﻿]+$"
+# Java regular expressions; \uFEFF is the byte-order mark, \u00A0 a no-break space.
+_EDGE_WS = r"^[\s\u00A0\uFEFF]+|[\s\u00A0\uFEFF]+$"
 
 
 def strip_ws(col: Column) -> Column:
@@ -16,7 +16,7 @@ def strip_ws(col: Column) -> Column:
 
 def clean_line(line: Column) -> Column:
     """Drop a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, r"^﻿", ""), r"\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, r"^\uFEFF", ""), r"\r$", "")
 
 
 def split_fields(line: Column, sep: str = ";") -> Column:

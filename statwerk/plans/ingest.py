@@ -246,7 +246,7 @@ def profile_export_files(lines: DataFrame) -> DataFrame:
     is_data = (F.size(fields) >= 8) & (code.rlike(r"^\d+$") | (code == "DG"))
     per_file = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.max(F.when(F.col("line_no") == 0, F.col("line").startswith("﻿"))).alias("has_bom"),
+        F.max(F.when(F.col("line_no") == 0, F.col("line").startswith("\ufeff"))).alias("has_bom"),
         F.max(F.col("line").endswith("\r")).alias("crlf"),
         F.count(F.when(is_data, F.lit(1))).alias("data_lines"))
     return per_file.select(
@@ -288,7 +288,7 @@ def profile_column_roles(lines: DataFrame) -> DataFrame:
         .filter(F.size("fields") >= 4)
     cells = rows.select("file_path", F.posexplode("fields").alias("pos", "cell"))
     code = clean_region_code(F.col("cell"))
-    number = F.regexp_replace(F.col("cell"), r"[\s .,]", "")
+    number = F.regexp_replace(F.col("cell"), r"[\s\u00A0.,]", "")
     stats = cells.groupBy("file_path", "pos").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(code.rlike(r"^(DG|\d{2,8})$").cast("double")).alias("code_share"),
