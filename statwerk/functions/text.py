@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expressions; \uFEFF is the byte-order mark, \u00A0 a no-break space.
-_EDGE_WS = r"^[\s\u00A0\uFEFF]+|[\s\u00A0\uFEFF]+$"
+# Characters trimmed from both ends of a text: the white space of Java's \s
+# (space, tab, line feed, vertical tab, form feed, carriage return), the
+# no-break space U+00A0 and the byte-order mark U+FEFF.
+_EDGE_WS = " \t\n\u000b\f\r\u00A0\uFEFF"
 
 
 def strip_ws(col: Column) -> Column:
-    """Trim white space at both ends (Spark's ``trim`` removes only spaces)."""
-    return F.regexp_replace(col, _EDGE_WS, "")
+    """Trim white space at both ends (Spark's ``trim`` removes only spaces).
+
+    ``btrim`` with an explicit character set avoids a regular expression per
+    value and stays inside generated code.
+    """
+    return F.btrim(col, F.lit(_EDGE_WS))
 
 
 def clean_line(line: Column) -> Column:

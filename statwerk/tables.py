@@ -4,12 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables that grow with the data, with a unique row key. Everything else is a
+# small dimension or log that is broadcast or read once.
+LARGE_TABLE_KEYS = {
+    "facts_legacy": ["fact_id"],
+    "export_lines": ["file_path", "line_no"],
+    "commuter_lines": ["file_path", "line_no"],
+    "wage_sheets": ["file_path", "sheet", "row_no"],
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; column pruning and filters reach the scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_narrow_scan(df: DataFrame, key: list[str]) -> DataFrame:
+    """Hash-spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    A large table stored as one file with one row group is read by a single
+    task, and the CPU-heavy decoding that follows would run on one core. Such a
+    scan is hash-partitioned on its unique row key, which places every row
+    deterministically, so a retried task after a lost executor sees the same
+    rows. A scan that is already wide (any warehouse-sized input spread over
+    many files) is returned unchanged and gains no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *key)
+
+
 class Tables:
     """Lazy access to the named tables of one folder: ``Tables(spark, f).geography``."""
 
@@ -22,5 +47,8 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            df = read_table(self.spark, self.folder, name)
+            if name in LARGE_TABLE_KEYS:
+                df = spread_narrow_scan(df, LARGE_TABLE_KEYS[name])
+            self._cache[name] = df
         return self._cache[name]
