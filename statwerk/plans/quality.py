@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statwerk.functions.text import strip_ws
@@ -278,6 +278,40 @@ def register_unknown_indicators_job(spark: SparkSession, folder: str) -> DataFra
     return register_unknown_indicators(t.load_log, t.indicators)
 
 
+def catalogue_with_registered(indicators: DataFrame, unknown: DataFrame, updated_at) -> DataFrame:
+    """The indicator catalogue plus one row per unknown code, stamped with ``updated_at``.
+
+    New codes get the ids after the largest id in use, in code order. They are
+    the distinct codes a source system reports, a short list, so numbering
+    them in one window is cheap; the catalogue itself is only appended to.
+    Names default to the code and new entries start inactive until described.
+    """
+    top = indicators.agg(F.max("indicator_id")).first()[0] or 0
+    fresh = (unknown.select("indicator_code")
+             .withColumn("indicator_id", F.lit(top) + F.row_number().over(Window.orderBy("indicator_code")))
+             .select(F.col("indicator_id").cast("bigint"), "indicator_code",
+                     F.col("indicator_code").alias("indicator_name"), F.lit("other").alias("indicator_category"),
+                     F.lit(None).cast("string").alias("indicator_subcategory"),
+                     F.lit(None).cast("string").alias("source_table_id"),
+                     F.lit(None).cast("string").alias("unit_of_measure"), F.lit("sum").alias("aggregation_method"),
+                     F.lit(False).alias("is_active")))
+    stamp = F.lit(updated_at).cast("timestamp_ntz")
+    return (indicators.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
+            .unionByName(fresh.withColumn("updated_at", stamp)))
+
+
+def write_registered_indicators(spark: SparkSession, folder: str, target: str, updated_at=None) -> int:
+    """Write the catalogue with the unknown codes of the load log registered to the new folder ``target``.
+
+    Returns the number of codes registered.
+    """
+    t = Tables(spark, folder)
+    unknown = register_unknown_indicators(t.load_log, t.indicators)
+    when = updated_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    catalogue_with_registered(t.indicators, unknown, when).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target).filter(F.col("updated_at").isNotNull()).count()
+
+
 def load_history(load_log: DataFrame) -> DataFrame:
     """Last successful load and record totals per source system and indicator code."""
     ok = F.lower(F.col("status")) == "success"
