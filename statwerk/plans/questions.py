@@ -140,7 +140,6 @@ def match_indicators(tags: DataFrame, questions: DataFrame, indicators: DataFram
         F.lower(F.coalesce("indicator_subcategory", F.lit(""))).alias("sub_lc"),
         (F.lower(F.trim("aggregation_method")) == "rate").alias("is_rate"),
         F.col("indicator_code").isin(PREFERRED).alias("preferred"))
-    active = bounded_broadcast(active)
 
     def bonus(rate_question: Column) -> Column:
         return (F.when(F.col("preferred"), 3).otherwise(0)
@@ -157,7 +156,7 @@ def match_indicators(tags: DataFrame, questions: DataFrame, indicators: DataFram
     scored = (terms.join(bounded_broadcast(keys), "term")
               .groupBy("question_id", "rate_question", "indicator_code")
               .agg(F.sum("points").alias("term_points"))
-              .join(active, "indicator_code")
+              .join(bounded_broadcast(active), "indicator_code")
               .select("question_id", "indicator_code",
                       (F.col("term_points") + bonus(F.col("rate_question"))).alias("score")))
     # Indicators without any term hit score their bonus alone; the best of them
