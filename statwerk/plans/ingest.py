@@ -20,7 +20,7 @@ from statwerk.functions.codes import in_state_scope
 from statwerk.functions.numbers import comma_decimal, mixed, plain, plain_integer
 from statwerk.functions.text import field, strip_ws
 from statwerk.model import TOTAL, VALUE_TYPE
-from statwerk.operators.dims import bounded_broadcast
+from statwerk.operators.dims import bounded_broadcast, checks_sizes_once
 from statwerk.sources import commuters as cm
 from statwerk.sources import exports as ex
 from statwerk.sources import responses as rs
@@ -312,22 +312,26 @@ def profile_column_roles(lines: DataFrame) -> DataFrame:
 
 # --- jobs --------------------------------------------------------------------
 
+@checks_sizes_once
 def ingest_establishments_by_size_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return ingest_establishments(t.export_lines, t.geography)[0]
 
 
+@checks_sizes_once
 def ingest_care_recipients_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return ingest_care(t.export_lines, t.geography)[0]
 
 
+@checks_sizes_once
 def ingest_gdp_value_added_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     facts = ingest_gdp(t.export_lines, t.geography)[0]
     return facts.select("region_code", "year", "indicator_id", "category", "value", "is_total")
 
 
+@checks_sizes_once
 def ingest_commuter_flows_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     facts = ingest_commuters(t.commuter_lines, t.geography)[0]
@@ -335,44 +339,53 @@ def ingest_commuter_flows_job(spark: SparkSession, folder: str) -> DataFrame:
                         "value", "is_total")
 
 
+@checks_sizes_once
 def ingest_sector_wages_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     facts = ingest_sector_wages(t.wage_sheets, t.geography)[0]
     return facts.select("region_code", "year", "indicator_id", "category", "value", "is_total")
 
 
+@checks_sizes_once
 def ingest_low_wages_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     facts = ingest_low_wages(t.wage_sheets, t.geography)[0]
     return facts.select("region_code", "year", "indicator_id", "category", "value", "is_total")
 
 
+@checks_sizes_once
 def ingest_saved_response_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     facts = ingest_saved_responses(t.api_responses, t.geography)[0]
     return facts.select("region_code", "year", "indicator_id", "gender", "value", "is_total")
 
 
+@checks_sizes_once
 def unwrap_saved_responses_job(spark: SparkSession, folder: str) -> DataFrame:
     return rs.reply_status(Tables(spark, folder).api_responses)
 
 
+@checks_sizes_once
 def profile_export_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile_export_files(Tables(spark, folder).export_lines)
 
 
+@checks_sizes_once
 def profile_commuter_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return cm.profile_commuter_files(Tables(spark, folder).commuter_lines)
 
 
+@checks_sizes_once
 def profile_column_roles_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile_column_roles(Tables(spark, folder).export_lines)
 
 
+@checks_sizes_once
 def rejected_export_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return rejected_export_rows(t.export_lines, t.geography)
 
 
+@checks_sizes_once
 def classify_sector_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     return wb.classify_sector_labels(Tables(spark, folder).wage_sheets)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statwerk.functions.text import strip_ws
 from statwerk.operators import facts as fact_ops
 from statwerk.operators import quality
-from statwerk.operators.dims import bounded_broadcast
+from statwerk.operators.dims import bounded_broadcast, checks_sizes_once
 from statwerk.plans.analytics import EMPLOYEES_BY_SECTOR
 from statwerk.plans.inputs import facts_of
 from statwerk.tables import Tables
@@ -22,27 +22,32 @@ BRACKET_INDICATORS = [59, 60, 61]
 BRACKETS_PER_GROUP = 13
 
 
+@checks_sizes_once
 def validate_fact_batch_job(spark: SparkSession, folder: str, as_of_year: int = 2026) -> DataFrame:
     """Gate the canonical facts before loading."""
     t = Tables(spark, folder)
     return quality.validate_facts(facts_of(spark, folder), t.indicators, as_of_year)
 
 
+@checks_sizes_once
 def null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Null, blank and negative counts of legacy fact columns per indicator."""
     return quality.null_profile(Tables(spark, folder).facts_legacy, PROFILED_COLUMNS)
 
 
+@checks_sizes_once
 def duplicate_fact_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded legacy keys loaded more than once."""
     return fact_ops.duplicate_fact_keys(Tables(spark, folder).facts_legacy)
 
 
+@checks_sizes_once
 def reconcile_parts_to_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups whose total differs from the sum of its parts by more than one unit."""
     return quality.reconcile_parts(facts_of(spark, folder), RECONCILED_INDICATORS, 1)
 
 
+@checks_sizes_once
 def incomplete_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Tax bracket groups with fewer than all 13 brackets."""
     member = F.when(F.col("category").startswith("bracket:"), F.col("category"))
@@ -80,6 +85,7 @@ def quality_scorecard(legacy: DataFrame, geography: DataFrame, time_periods: Dat
                       *checks, "failed_checks", status.alias("status"))
 
 
+@checks_sizes_once
 def quality_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return quality_scorecard(t.facts_legacy, t.geography, t.time_periods)
@@ -104,6 +110,7 @@ def indicator_freshness(legacy: DataFrame, indicators: DataFrame, as_of: datetim
                       status.alias("status"))
 
 
+@checks_sizes_once
 def indicator_freshness_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return indicator_freshness(t.facts_legacy, t.indicators, datetime(2025, 3, 1))
@@ -139,6 +146,7 @@ def misfiled_facts(facts: DataFrame, indicators: DataFrame) -> DataFrame:
                     "migration_background", "category", expected.alias("expected_key")))
 
 
+@checks_sizes_once
 def misfiled_facts_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return misfiled_facts(facts_of(spark, folder), t.indicators)
@@ -171,6 +179,7 @@ def constraint_violations(legacy: DataFrame, geography: DataFrame, time_periods:
             .unionByName(missing_parent).unionByName(periods))
 
 
+@checks_sizes_once
 def constraint_violations_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return constraint_violations(t.facts_legacy, t.geography, t.time_periods, t.indicators)
@@ -190,11 +199,13 @@ def required_region_coverage(facts: DataFrame, geography: DataFrame, indicator:
                       F.when(F.col("facts") > 0, "OK").otherwise("MISSING").alias("status"))
 
 
+@checks_sizes_once
 def required_region_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return required_region_coverage(facts_of(spark, folder), t.geography, EMPLOYEES_BY_SECTOR, ["DG", "05"])
 
 
+@checks_sizes_once
 def repair_text_encoding_job(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy notes that were UTF-8 read as Latin-1, repaired."""
     return quality.repair_text(Tables(spark, folder).facts_legacy, "fact_id", "notes")
@@ -213,6 +224,7 @@ def verification_report(legacy: DataFrame, facts: DataFrame) -> DataFrame:
     return wide.unpivot(["indicator_id"], metrics, "metric", "value")
 
 
+@checks_sizes_once
 def verification_report_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return verification_report(t.facts_legacy, facts_of(spark, folder))
@@ -230,6 +242,7 @@ def coverage_summary(facts: DataFrame) -> DataFrame:
                       (F.col("rows") / F.col("regions")).alias("rows_per_region"))
 
 
+@checks_sizes_once
 def coverage_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return coverage_summary(facts_of(spark, folder))
 
@@ -247,6 +260,7 @@ def fact_condition_counts(facts: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(muni, F.col("region_code"))).alias("municipal_regions")))
 
 
+@checks_sizes_once
 def fact_condition_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return fact_condition_counts(facts_of(spark, folder))
 
@@ -259,6 +273,7 @@ def indicator_category_labels(facts: DataFrame) -> DataFrame:
                     F.size("categories").alias("category_count")))
 
 
+@checks_sizes_once
 def indicator_category_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     return indicator_category_labels(facts_of(spark, folder))
 
@@ -273,6 +288,7 @@ def register_unknown_indicators(load_log: DataFrame, indicators: DataFrame) -> D
                  F.array_sort(F.collect_set("source_system")).alias("sources")))
 
 
+@checks_sizes_once
 def register_unknown_indicators_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return register_unknown_indicators(t.load_log, t.indicators)
@@ -324,6 +340,7 @@ def load_history(load_log: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("records_failed"), F.lit(0)).cast("bigint").alias("records_failed_total")))
 
 
+@checks_sizes_once
 def load_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_history(Tables(spark, folder).load_log)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statwerk.functions.text import strip_ws
-from statwerk.operators.dims import bounded_broadcast
+from statwerk.operators.dims import bounded_broadcast, checks_sizes_once
 from statwerk.plans.analytics import BENCHMARK_CITY
 from statwerk.plans.inputs import facts_of
 from statwerk.tables import Tables
@@ -104,6 +104,7 @@ def tag_questions(questions: DataFrame, geography: DataFrame) -> DataFrame:
     return out.select("question_id", "years", "regions", terms.alias("terms"))
 
 
+@checks_sizes_once
 def tag_questions_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return tag_questions(t.user_questions, t.geography)
@@ -182,6 +183,7 @@ def match_indicators(tags: DataFrame, questions: DataFrame, indicators: DataFram
                       F.when(~matched & (F.col("score") > 0), F.col("score")).cast("int").alias("score"))
 
 
+@checks_sizes_once
 def match_indicators_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     tags = tag_questions(t.user_questions, t.geography)
@@ -207,6 +209,7 @@ def answer_questions(facts: DataFrame, tags: DataFrame, matches: DataFrame, indi
             .select("question_id", "position", "indicator_code", "region_code", "year", "value"))
 
 
+@checks_sizes_once
 def answer_questions_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     tags = tag_questions(t.user_questions, t.geography)

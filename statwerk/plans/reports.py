@@ -14,7 +14,7 @@ from statwerk.functions.codes import is_district, is_urban_district, region_leve
 from statwerk.functions.text import strip_ws
 from statwerk.operators import topk
 from statwerk.operators.common import pct, plain_breakdowns, category_has_key
-from statwerk.operators.dims import bounded_broadcast, region_names
+from statwerk.operators.dims import bounded_broadcast, checks_sizes_once, region_names
 from statwerk.plans.analytics import (BENCHMARK_CITY, EMPLOYEES_AT_WORKPLACE, EMPLOYEES_BY_SECTOR, GDP,
                                       REGISTRATIONS, DEREGISTRATIONS)
 from statwerk.plans.inputs import facts_of
@@ -39,6 +39,7 @@ def subject_snapshot(facts: DataFrame, indicators: DataFrame, subject: str, year
                     F.when(F.size("_notes") > 0, F.array_join("_notes", "; ")).alias("notes")))
 
 
+@checks_sizes_once
 def subject_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     """Labour indicators of every urban district in 2023."""
     t = Tables(spark, folder)
@@ -55,6 +56,7 @@ def time_series(facts: DataFrame, geography: DataFrame, indicator: int, regions:
             .select("region_code", "region_name", "year", "value"))
 
 
+@checks_sizes_once
 def dashboard_time_series_job(spark: SparkSession, folder: str) -> DataFrame:
     """Employees by sector (totals) for all urban districts and the state, 2010-2024."""
     t = Tables(spark, folder)
@@ -64,6 +66,7 @@ def dashboard_time_series_job(spark: SparkSession, folder: str) -> DataFrame:
     return time_series(facts_of(spark, folder), t.geography, EMPLOYEES_BY_SECTOR, regions, 2010, 2024)
 
 
+@checks_sizes_once
 def category_series_job(spark: SparkSession, folder: str) -> DataFrame:
     """Non-total categories of employees by sector for the benchmark city, 2010-2024."""
     f = facts_of(spark, folder)
@@ -83,6 +86,7 @@ def indicator_availability(facts: DataFrame, indicators: DataFrame, regions: F.C
                     F.coalesce("year_count", F.lit(0)).alias("year_count")))
 
 
+@checks_sizes_once
 def indicator_availability_job(spark: SparkSession, folder: str) -> DataFrame:
     """Year coverage of every active indicator across the urban districts."""
     t = Tables(spark, folder)
@@ -97,6 +101,7 @@ def list_dimension(geography: DataFrame, region_type: str, search: str) -> DataF
             .select("geo_id", "region_code", name.alias("region_name")))
 
 
+@checks_sizes_once
 def list_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
     """Active municipalities whose name contains "bach"."""
     return list_dimension(Tables(spark, folder).geography, "municipality", "BACH")
@@ -109,6 +114,7 @@ def available_years(facts: DataFrame) -> DataFrame:
     return per_year.withColumn("recency", F.row_number().over(w))
 
 
+@checks_sizes_once
 def available_years_job(spark: SparkSession, folder: str) -> DataFrame:
     return available_years(facts_of(spark, folder))
 
@@ -129,6 +135,7 @@ def missing_periods(facts: DataFrame, biennial: list[int]) -> DataFrame:
             .select("region_code", "indicator_id", F.explode("_missing").alias("year")))
 
 
+@checks_sizes_once
 def missing_periods_job(spark: SparkSession, folder: str) -> DataFrame:
     return missing_periods(facts_of(spark, folder), BIENNIAL)
 
@@ -142,11 +149,13 @@ def latest_indicators(facts: DataFrame, indicators: DataFrame) -> DataFrame:
             .select("region_code", "indicator_id", "indicator_code", "source_table_id", "year", "value"))
 
 
+@checks_sizes_once
 def latest_indicators_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return latest_indicators(facts_of(spark, folder), t.indicators)
 
 
+@checks_sizes_once
 def ordered_category_listing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Care recipients of the benchmark city by care level in the office's order."""
     rows = facts_of(spark, folder).filter(
@@ -156,6 +165,7 @@ def ordered_category_listing_job(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("indicator_id", "year", "category", F.row_number().over(w).alias("position"), "value")
 
 
+@checks_sizes_once
 def region_level_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Facts and distinct regions per indicator and region level."""
     f = facts_of(spark, folder).withColumn("level", region_level(F.col("region_code")))
@@ -177,6 +187,7 @@ def dense_panel(facts: DataFrame, regions: DataFrame, years: list[int], measures
     return grid.join(wide, ["region_code", "year"], "left")
 
 
+@checks_sizes_once
 def region_year_panel_job(spark: SparkSession, folder: str) -> DataFrame:
     """Active districts x 2015-2023 with registrations, deregistrations and net."""
     t = Tables(spark, folder)
@@ -205,12 +216,14 @@ def region_group_comparison(facts: DataFrame, geography: DataFrame, indicator: i
             .withColumn("mean", F.col("total").cast("double") / F.col("members")))
 
 
+@checks_sizes_once
 def region_group_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     """District GDP for the ruhr, lower-rhine and all-district groups."""
     t = Tables(spark, folder)
     return region_group_comparison(facts_of(spark, folder), t.geography, GDP)
 
 
+@checks_sizes_once
 def top_regions_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ten districts with the highest GDP in each year."""
     rows = facts_of(spark, folder).filter(
@@ -219,6 +232,7 @@ def top_regions_job(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("year", "position", "region_code", "value")
 
 
+@checks_sizes_once
 def top_movers_job(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty regions with the largest absolute change in employees 2015-2023 (from 1,000)."""
     year = F.col("year")
@@ -236,6 +250,7 @@ def top_movers_job(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("position", "region_code", "value_2015", "value_2023", "change", "change_pct")
 
 
+@checks_sizes_once
 def top_series_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Full history of the five sectors with the highest mean employment in each region."""
     parts = facts_of(spark, folder).filter(
@@ -247,12 +262,14 @@ def top_series_job(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
             .select("region_code", "category", "sector_rank", "year", "value"))
 
 
+@checks_sizes_once
 def latest_period_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Total rows of each indicator's newest year."""
     rows = facts_of(spark, folder).filter(F.col("is_total"))
     return topk.latest_period(rows, ["indicator_id"]).select("indicator_id", "region_code", "year", "value")
 
 
+@checks_sizes_once
 def recent_periods_job(spark: SparkSession, folder: str) -> DataFrame:
     """Total rows of the last three distinct years of each indicator."""
     rows = facts_of(spark, folder).filter(F.col("is_total"))
@@ -271,6 +288,7 @@ def catalog_counts(facts: DataFrame, indicators: DataFrame) -> DataFrame:
                     F.coalesce("regions", F.lit(0)).alias("regions"), "first_year", "last_year"))
 
 
+@checks_sizes_once
 def catalog_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return catalog_counts(facts_of(spark, folder), t.indicators)
@@ -288,6 +306,7 @@ def write_csv_export(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
 
 
+@checks_sizes_once
 def export_indicator_series_job(spark: SparkSession, folder: str) -> DataFrame:
     """Establishments by size (totals) of every region, as written to a CSV export."""
     t = Tables(spark, folder)
@@ -348,6 +367,7 @@ def sector_employment_report(facts: DataFrame, region: str, indicator: int = EMP
 REPORT_REGION = "05112000"
 
 
+@checks_sizes_once
 def sector_employment_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The city report on employment by sector for the benchmark city."""
     return sector_employment_report(facts_of(spark, folder), REPORT_REGION)

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statwerk.model import FACT_KEY
-from statwerk.operators.dims import geography_dimension
+from statwerk.operators.dims import checks_sizes_once, geography_dimension
 from statwerk.operators.facts import current_facts, deduplicate_legacy, legacy_rejects
 from statwerk.plans.inputs import facts_of
 from statwerk.tables import Tables
 
 
+@checks_sizes_once
 def current_facts_job(spark: SparkSession, folder: str) -> DataFrame:
     """The canonical fact table migrated from the legacy table."""
     t = Tables(spark, folder)
@@ -44,11 +45,13 @@ def write_current_facts(spark: SparkSession, folder: str, target: str) -> dict[s
     return {"facts": written.count(), "rejects": spark.read.parquet(f"{target}/rejects").count()}
 
 
+@checks_sizes_once
 def deduplicate_legacy_facts_job(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy table with repeated loads removed (earliest load kept)."""
     return deduplicate_legacy(Tables(spark, folder).facts_legacy)
 
 
+@checks_sizes_once
 def load_geography_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned region catalogue with its derived level."""
     return geography_dimension(Tables(spark, folder).geography).select(
@@ -84,6 +87,7 @@ def extend_time_dimension(time_periods: DataFrame, facts: DataFrame) -> DataFram
     return old_rows.unionByName(new_rows)
 
 
+@checks_sizes_once
 def extend_time_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return extend_time_dimension(t.time_periods, facts_of(spark, folder))
@@ -106,5 +110,6 @@ def remap_indicator_ids(facts: DataFrame, mapping: dict[int, int]) -> DataFrame:
 INDICATOR_REMAP = {18: 104, 20: 105}
 
 
+@checks_sizes_once
 def remap_indicator_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     return remap_indicator_ids(facts_of(spark, folder), INDICATOR_REMAP).select(*FACT_KEY, "value")
