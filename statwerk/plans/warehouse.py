@@ -16,7 +16,7 @@ from statwerk.model import FACT_KEY
 from statwerk.operators.dims import checks_sizes_once, geography_dimension
 from statwerk.operators.facts import current_facts, deduplicate_legacy, legacy_rejects
 from statwerk.plans.inputs import facts_of
-from statwerk.tables import Tables
+from statwerk.tables import Tables, write_fact_table
 
 
 @checks_sizes_once
@@ -30,15 +30,13 @@ def write_current_facts(spark: SparkSession, folder: str, target: str) -> dict[s
     """Write the canonical facts (partitioned by indicator) and the rejected rows.
 
     ``target`` is a new folder; ``facts`` and ``rejects`` are written below it.
-    The fact table is repartitioned by indicator first so every indicator lands
-    in few files; the hot indicator is split further by the writer's record
-    limit rather than growing one huge file.
+    The fact table is rebalanced on indicator and year before the write (see
+    :func:`statwerk.tables.write_fact_table`), so every indicator lands in few
+    files and a hot indicator is spread over several tasks.
     """
     t = Tables(spark, folder)
     facts = current_facts(t.facts_legacy, t.geography, t.time_periods)
-    (facts.repartition("indicator_id", "year")
-     .write.mode("errorifexists").option("maxRecordsPerFile", 5_000_000)
-     .partitionBy("indicator_id").parquet(f"{target}/facts"))
+    write_fact_table(facts, f"{target}/facts")
     rejects = legacy_rejects(t.facts_legacy, t.geography, t.time_periods)
     rejects.write.mode("errorifexists").parquet(f"{target}/rejects")
     written = spark.read.parquet(f"{target}/facts")

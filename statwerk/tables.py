@@ -52,3 +52,16 @@ class Tables:
                 df = spread_narrow_scan(df, LARGE_TABLE_KEYS[name])
             self._cache[name] = df
         return self._cache[name]
+
+
+def write_fact_table(facts: DataFrame, path: str) -> None:
+    """Write a fact table, partitioned by indicator, to the new folder ``path``.
+
+    Rows are rebalanced on indicator and year: adaptive execution splits a hot
+    indicator-year into several tasks of the advisory partition size and merges
+    small ones, so each indicator lands in few files and no single task carries
+    a whole hot indicator. The record cap bounds the size of any one file.
+    """
+    (facts.hint("rebalance", "indicator_id", "year")
+     .write.mode("errorifexists").option("maxRecordsPerFile", 5_000_000)
+     .partitionBy("indicator_id").parquet(path))
