@@ -54,15 +54,20 @@ def locate_block(rows: DataFrame, start: Column | int, start_marker: Column | No
     Files without a start line have no block.
     """
     footer = F.col("line").startswith(footer_prefix)
-    if start_marker is not None:
-        first = F.min(F.when(start_marker, F.col("line_no"))) + 1
+    if start_marker is None:
+        # A fixed start: the first footer at or after it, one plain minimum per file.
+        bounds = (rows.groupBy("file_path")
+                  .agg(F.min(F.when(footer & (F.col("line_no") >= start), F.col("line_no"))).alias("_end"))
+                  .select("file_path", F.lit(start).alias("_start"), "_end"))
     else:
-        first = F.lit(start)
-    bounds = (rows.groupBy("file_path")
-              .agg(first.alias("_start"), F.collect_set(F.when(footer, F.col("line_no"))).alias("_footers"))
-              .filter(F.col("_start").isNotNull())
-              .select("file_path", "_start",
-                      F.array_min(F.filter("_footers", lambda x: x >= F.col("_start"))).alias("_end")))
+        # The start depends on the marker line found in the same pass, so the
+        # footer lines of the file (a handful) are kept until it is known.
+        bounds = (rows.groupBy("file_path")
+                  .agg((F.min(F.when(start_marker, F.col("line_no"))) + 1).alias("_start"),
+                       F.collect_set(F.when(footer, F.col("line_no"))).alias("_footers"))
+                  .filter(F.col("_start").isNotNull())
+                  .select("file_path", "_start",
+                          F.array_min(F.filter("_footers", lambda x: x >= F.col("_start"))).alias("_end")))
     return (rows.join(bounds, "file_path")
             .filter((F.col("line_no") >= F.col("_start"))
                     & (F.col("_end").isNull() | (F.col("line_no") < F.col("_end"))))
