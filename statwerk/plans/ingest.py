@@ -33,7 +33,9 @@ FACT_OUT = ["region_code", "year", "indicator_id", "gender", "nationality", "age
 ESTABLISHMENTS = 22
 CARE = {4: 72, 5: 73, 6: 74, 7: 75}
 GDP_FIRST = 29
+GROUP_EMPLOYEES, GROUP_MEDIAN, GROUP_BRACKETS = 89, 90, 91
 SECTOR_EMPLOYEES, SECTOR_MEDIAN, SECTOR_BRACKETS = 92, 93, 94
+OCCUPATION_EMPLOYEES, OCCUPATION_MEDIAN, OCCUPATION_BRACKETS = 95, 96, 97
 LOW_WAGE_COUNT, LOW_WAGE_PERCENT, LOW_WAGE_EMPLOYEES = 98, 99, 100
 
 
@@ -163,15 +165,20 @@ def ingest_commuters(lines: DataFrame, geography: DataFrame) -> tuple[DataFrame,
 
 # --- wage workbooks ---------------------------------------------------------
 
-def ingest_sector_wages(sheets: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sheet 8.3: employees (92), median wage (93) and six bracket counts (94) per sector."""
-    candidates = wb.sheet_rows(sheets, "8.3")
-    rows = wb.known_code_rows(candidates, geography).withColumn("sector", wb.sector_category(wb.cell(2)))
-    bracket_cat = [F.when(F.col("sector") == TOTAL, F.lit(f"bracket:{k}"))
-                   .otherwise(F.concat(F.col("sector"), F.lit(f"|bracket:{k}"))) for k in range(1, 7)]
-    cells = [({"indicator_id": F.lit(SECTOR_EMPLOYEES), "category": F.col("sector")}, wb.sheet_number(wb.cell(3))),
-             ({"indicator_id": F.lit(SECTOR_MEDIAN), "category": F.col("sector")}, wb.sheet_number(wb.cell(10)))]
-    cells += [({"indicator_id": F.lit(SECTOR_BRACKETS), "category": bracket_cat[k]},
+def ingest_wage_groups(sheets: DataFrame, geography: DataFrame, sheet: str, label, employees: int,
+                       median: int, brackets: int) -> tuple[DataFrame, DataFrame]:
+    """Employees, median wage and six bracket counts per region, group and year of one sheet.
+
+    Rows hold code, name, group label, employees, six bracket counts and the
+    median; ``label`` turns the group label into the category.
+    """
+    candidates = wb.sheet_rows(sheets, sheet)
+    rows = wb.known_code_rows(candidates, geography).withColumn("group", label(wb.cell(2)))
+    bracket_cat = [F.when(F.col("group") == TOTAL, F.lit(f"bracket:{k}"))
+                   .otherwise(F.concat(F.col("group"), F.lit(f"|bracket:{k}"))) for k in range(1, 7)]
+    cells = [({"indicator_id": F.lit(employees), "category": F.col("group")}, wb.sheet_number(wb.cell(3))),
+             ({"indicator_id": F.lit(median), "category": F.col("group")}, wb.sheet_number(wb.cell(10)))]
+    cells += [({"indicator_id": F.lit(brackets), "category": bracket_cat[k]},
                wb.sheet_number(wb.cell(4 + k))) for k in range(6)]
     facts = _cells(rows.withColumnRenamed("row_no", "line_no"),
                    ["file_path", "line_no", "region_code", "year"], cells)
@@ -179,7 +186,26 @@ def ingest_sector_wages(sheets: DataFrame, geography: DataFrame) -> tuple[DataFr
     rejected = (wb.code_like_unknown_rows(candidates, geography)
                 .select("file_path", F.col("row_no").alias("line_no"), "region_code",
                         F.lit("unknown_region").alias("reason")))
-    return canonical(facts), _rejects(rejected, "8.3")
+    return canonical(facts), _rejects(rejected, sheet)
+
+
+def ingest_sector_wages(sheets: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sheet 8.3: employees (92), median wage (93) and six bracket counts (94) per sector."""
+    return ingest_wage_groups(sheets, geography, "8.3", wb.sector_category,
+                              SECTOR_EMPLOYEES, SECTOR_MEDIAN, SECTOR_BRACKETS)
+
+
+def ingest_group_wages(sheets: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sheet 8.1: employees (89), median wage (90) and six bracket counts (91) per
+    demographic group (gender, nationality, age, qualification, ...)."""
+    return ingest_wage_groups(sheets, geography, "8.1", lambda t: wb.group_category(t, "group"),
+                              GROUP_EMPLOYEES, GROUP_MEDIAN, GROUP_BRACKETS)
+
+
+def ingest_occupation_wages(sheets: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sheet 8.4: employees (95), median wage (96) and six bracket counts (97) per occupation."""
+    return ingest_wage_groups(sheets, geography, "8.4", lambda t: wb.group_category(t, "occupation"),
+                              OCCUPATION_EMPLOYEES, OCCUPATION_MEDIAN, OCCUPATION_BRACKETS)
 
 
 def ingest_low_wages(sheets: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:

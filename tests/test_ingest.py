@@ -135,6 +135,26 @@ def test_sector_wages(spark, geography):
     assert {r["year"] for r in facts.collect()} == {2021}
 
 
+def test_occupation_and_group_wages_share_the_sector_layout(spark, geography):
+    # Made-up workbook rows of sheets 8.1 and 8.4 with the sector sheet's columns.
+    data = [(10, ["05111", "Stadt A", "Insgesamt", "2,000", "1", "2", "3", "4", "5", "6", "3,500"]),
+            (11, ["05111", "Stadt A", "Männer", "1,100", "1", "1", "1", "1", "1", "1", "3,700"]),
+            (12, ["05999", "Unbekannt", "Insgesamt", "5", "1", "1", "1", "1", "1", "1", "1"])]
+    rows = [("workbooks/entgelte_2023_000.xlsx", sheet, n, c) for sheet in ("8.1", "8.4") for n, c in data]
+    sheets = spark.createDataFrame(rows, "file_path string, sheet string, row_no int, cells array<string>")
+    groups, rejected = ig.ingest_group_wages(sheets, geography)
+    got = _facts(groups, "indicator_id", "category", "value")
+    assert got[(89, "total")] == Decimal("2000.0000")
+    assert got[(90, "group:männer")] == Decimal("3700.0000")
+    assert got[(91, "group:männer|bracket:6")] == Decimal("1.0000")
+    assert len(got) == 16
+    assert [(r.region_code, r.source) for r in rejected.collect()] == [("05999", "8.1")]
+    occupations, _ = ig.ingest_occupation_wages(sheets, geography)
+    got = _facts(occupations, "indicator_id", "category", "value")
+    assert got[(95, "occupation:männer")] == Decimal("1100.0000")
+    assert got[(97, "bracket:3")] == Decimal("3.0000")
+
+
 def test_low_wages_thresholds_have_no_total(spark, geography):
     rows = [(10, ["05111", "Stadt A", "2,000", "400", "20.0", "300", "15.0", "X", "X"])]
     sheets = spark.createDataFrame([("workbooks/entgelte_2022_000.xlsx", "8.5", n, c) for n, c in rows],
