@@ -95,3 +95,30 @@ def is_total_expr() -> Column:
     for c in ("gender", "nationality", "age_group", "migration_background", "category"):
         cond = cond & (F.col(c) == F.lit(TOTAL))
     return cond
+
+
+# --- display notes -------------------------------------------------------------
+
+def grouped_count(value: Column) -> Column:
+    """A count with points between thousands and no decimals, as the exports print it."""
+    return F.translate(F.format_number(value, 0), ",", ".")
+
+
+def labelled_note(key: str, code: Column, label: Column) -> Column:
+    """``key:code|Label``: a breakdown item followed by its display label."""
+    return F.concat(F.lit(key + ":"), code, F.lit("|"), label)
+
+
+def measures_note(parts: Column, lead: Column | None = None) -> Column:
+    """Prose note of side measures: optional lead text, then ``Label: value unit``
+    for every part whose value is present, joined with ``; ``.
+
+    ``parts`` is an array of structs ``(label, value, unit)`` with a decimal
+    value; missing values are left out, and a note without any part is null.
+    """
+    present = F.filter(parts, lambda p: p["value"].isNotNull())
+    texts = F.transform(present, lambda p: F.concat_ws(" ", F.concat(p["label"], F.lit(": "), grouped_count(p["value"])),
+                                                        p["unit"]))
+    if lead is not None:
+        texts = F.concat(F.array(lead), texts)
+    return F.when(F.size(texts) > 0, F.array_join(texts, "; "))

@@ -44,8 +44,9 @@ def _cells(rows: DataFrame, ids: list[str], cells: list[tuple[dict, Column]]) ->
     return ex.emit_cells(rows, ids, cells)
 
 
-def canonical(facts: DataFrame) -> DataFrame:
-    """Fill breakdown columns a source lacks with ``total`` and order the columns."""
+def canonical(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fill breakdown columns a source lacks with ``total`` and order the columns;
+    ``keep`` names further columns carried at the end."""
     for c in ("gender", "nationality", "age_group", "migration_background", "category"):
         if c not in facts.columns:
             facts = facts.withColumn(c, F.lit(TOTAL))
@@ -55,7 +56,8 @@ def canonical(facts: DataFrame) -> DataFrame:
         "gender", "nationality", "age_group", "migration_background", "category",
         F.col("value").cast(VALUE_TYPE).alias("value"),
         ((F.col("gender") == TOTAL) & (F.col("nationality") == TOTAL) & (F.col("age_group") == TOTAL)
-         & (F.col("migration_background") == TOTAL) & (F.col("category") == TOTAL)).alias("is_total"))
+         & (F.col("migration_background") == TOTAL) & (F.col("category") == TOTAL)).alias("is_total"),
+        *keep)
 
 
 def _latest_file(facts: DataFrame, key: list[str]) -> DataFrame:
