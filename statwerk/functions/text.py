@@ -57,3 +57,15 @@ def repair_latin1(text: Column) -> Column:
     latin1_only = ~text.rlike(r"[^\u0000-ÿ]")
     decoded = F.try_validate_utf8(F.encode(text, "ISO-8859-1").cast("string"))
     return F.when(has_mojibake(text) & latin1_only & decoded.isNotNull(), decoded).otherwise(text)
+
+
+# Unit text that labels may carry, removed before a label is used.
+UNIT_TEXT = r"\s*(?:\((?:Tsd\.|Mio\.|1000)?\s*(?:EUR|Euro|km|%|Anzahl)\)|in\s+(?:Tsd\.|Mio\.)\s*EUR|Tsd\.\s*EUR)\s*$"
+
+
+def clean_label(label: Column, max_len: int = 200) -> Column:
+    """A display label without unit text, trimmed, at most ``max_len`` characters
+    (longer ones end in ``...``); a missing or empty label is ``Unknown``."""
+    t = strip_ws(F.regexp_replace(strip_ws(label), UNIT_TEXT, ""))
+    cut = F.when(F.length(t) > max_len, F.concat(F.substring(t, 1, max_len - 3), F.lit("..."))).otherwise(t)
+    return F.when(t.isNull() | (t == ""), F.lit("Unknown")).otherwise(cut)
