@@ -130,3 +130,28 @@ def test_facts_of_matches_the_written_table(spark, small_dir):
     target = _fresh("facts-again")
     warehouse.write_current_facts(spark, small_dir, target)
     assert _rows(spark.read.parquet(f"{target}/facts")) == _rows(facts_of(spark, small_dir))
+
+
+def test_run_loads_takes_declared_layouts_present_in_the_exports(spark, small_dir):
+    # A folder of the small tables whose export lines also hold one made-up
+    # municipal finance export; every other table is linked unchanged.
+    folder = tempfile.mkdtemp(prefix="statwerk-declared-")
+    for name in os.listdir(small_dir):
+        if name.endswith(".parquet") and name != "export_lines.parquet":
+            os.symlink(os.path.join(small_dir, name), os.path.join(folder, name))
+    made_up = ["Gemeindefinanzen"] + ["m"] * 6 + [";;;Auszahlungen insgesamt;Personalauszahlungen", ";;;Tsd. EUR",
+                                                  "2016;05111;Stadt;1 500,0;600,0"]
+    extra = spark.createDataFrame([("exports/71517-01i/2016/download_9.csv", i, line) for i, line in enumerate(made_up)],
+                                  "file_path string, line_no int, line string")
+    lines = spark.read.parquet(os.path.join(small_dir, "export_lines.parquet"))
+    lines.select("file_path", F.col("line_no").cast("int"), "line").unionByName(extra) \
+        .write.parquet(os.path.join(folder, "export_lines.parquet"))
+    target = _fresh("declared")
+    log = loads.run_loads(spark, folder, target)
+    by_source = {e["source_system"]: e for e in log}
+    assert by_source["municipal_finance"]["status"] == "success"
+    assert by_source["municipal_finance"]["records_extracted"] == 2
+    table = spark.read.parquet(by_source["municipal_finance"]["fact_table"])
+    got = {r.category: r.value for r in table.filter("indicator_id = 28 AND region_code = '05111' AND year = 2016")
+           .collect()}
+    assert got["total"] == 1500 and got["payment:staff"] == 600
