@@ -24,8 +24,10 @@ def read_export_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 
     Each file is read whole (exports are small) and split into lines on the
     executors; ``posexplode`` keeps the original line order within the file.
+    Folders are searched recursively, as exports lie in ``<table>/<year>/``
+    below the given folder.
     """
-    raw = (spark.read.option("wholetext", True).text(paths)
+    raw = (spark.read.option("recursiveFileLookup", True).text(paths, wholetext=True)
            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text")))
     return raw.select("file_path", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
