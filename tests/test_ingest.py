@@ -116,6 +116,27 @@ def test_commuters(spark, geography):
     assert facts.filter("is_total").count() == 1
 
 
+def test_commuter_files_read_from_disk(spark, geography):
+    # Made-up commuter file on disk: byte-order mark, CRLF line ends, quoted fields.
+    import os
+    import tempfile
+
+    from statwerk.sources.exports import read_export_files
+    root = tempfile.mkdtemp(prefix="statwerk-commuters-")
+    folder = os.path.join(root, "commuters", "2020", "ein")
+    os.makedirs(folder)
+    pre = ['"Pendler"', '""', '""', '""', '"Area status: 30.06.2020"'] + ['""'] * 6
+    rows = pre + ['"Arbeitsort";"Schlüssel";"Wohnort";"Schlüssel";"Insgesamt";"Männer";"Frauen";"Deutsche";'
+                  '"Ausländer";"Azubi"', '"Stadt A";"05111";"Alle";"0";"2.500";"1.500";"1.000";"2.000";"500";"50"']
+    with open(os.path.join(folder, "pendler_05111_1.csv"), "w", encoding="utf-8") as f:
+        f.write("\ufeff" + "\r\n".join(rows) + "\r\n")
+    facts, _ = ig.ingest_commuters(read_export_files(spark, os.path.join(root, "commuters")), geography)
+    got = _facts(facts, "year", "indicator_id", "gender", "nationality", "category", "value")
+    assert got[(2020, 101, "total", "total", "total")] == Decimal("2500.0000")
+    assert got[(2020, 101, "total", "foreign", "total")] == Decimal("500.0000")
+    assert len(got) == 6
+
+
 def test_sector_wages(spark, geography):
     head = [(i, [f"h{i}"]) for i in range(10)]
     rows = head + [(10, ["05111", "Stadt A", "Insgesamt", "1,234", "1", "2", "X", "4", "5", "6", "3,100"]),
