@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and coalesces
 # partitions at runtime, skew-join splitting protects against hot keys, and the
@@ -47,43 +46,33 @@ def build_session(master: str | None = None, app_name: str = "statwerk",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming progress write below it. On a
-    cluster the setting must point at shared storage; it is an error to run
-    such a job without it.
+    Jobs that cut lineage or keep progress write below it. On a cluster it must
+    point at shared storage, and it is an error to run such a job without it. A
+    local session without the setting gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.split("[")[0] == "local":
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root
-
-
-def ensure_local_checkpoint_dir(spark: SparkSession) -> str:
-    """For local runs only: set ``spark.checkpoint.dir`` when it is unset.
-
-    A fresh folder is made under the system temporary directory; an existing
-    setting is always kept.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
     folder = tempfile.mkdtemp(prefix="statwerk-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the shared checkpoint root for one run."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: it needs the folder set on the context."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+
 
+def save_shared(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the shared one and read it back.
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be listed with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+    For results that are dear to compute and used more than once: later steps
+    and retried tasks read the files instead of computing the rows again.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
