@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statwerk.llm import bpe, exact_dedup, simhash, token_files
+from statwerk.llm import bpe, exact_dedup, language_id, simhash, token_files, toxicity
+from statwerk.llm.sampling import draw_labelled
 from statwerk.session import checkpoint_root
 from statwerk.tables import read_table
 
@@ -15,6 +16,11 @@ from statwerk.tables import read_table
 END_ID = 2
 
 
+def _held_out(parts: int, remainder: int) -> Column:
+    """Whether a document is kept from fitting, by a checksum of its id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts == remainder
+
+
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays and the digest of its normalised text."""
     found = exact_dedup.find_exact_duplicates(read_table(spark, folder, "documents"))
@@ -42,3 +48,26 @@ def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), path, bpe.default_tokenizer(), END_ID)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def document_languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a third of them is kept from training."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _held_out(3, 1))
+    known = docs.where("not held_out")
+    network = language_id.train(*draw_labelled(known, known, "lang", language_id.FIT_TEXTS))
+    found = docs.select("doc_id", "held_out", language_id.language("text", network).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """The toxicity model of a corpus; the labels of a fifth of the documents are kept from it."""
+    known = labels.where(~_held_out(5, 0))
+    return toxicity.fit(*draw_labelled(docs, known, "toxic", toxicity.FIT_TEXTS))
+
+
+def document_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document and whether it counts as toxic."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_toxicity(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", _held_out(5, 0).alias("held_out"), toxicity.toxicity("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
