@@ -7,11 +7,19 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statwerk.llm import bpe, exact_dedup, language_id, simhash, token_files, toxicity
+from statwerk.llm import bpe, exact_dedup, html_text, language_id, mixing, simhash, token_files, toxicity, url_rules
 from statwerk.llm.sampling import draw_labelled
 from statwerk.session import checkpoint_root
 from statwerk.tables import read_table
 
+#: Standing decisions about sites, which the URL filter learns from.
+SITE_RULES = [
+    url_rules.Rule("com", "/", url_rules.ALLOW), url_rules.Rule("example.com", "/en/", url_rules.BLOCK),
+    url_rules.Rule("www.example.com", "/en/", url_rules.ALLOW), url_rules.Rule("net", "/es/", url_rules.BLOCK),
+    url_rules.Rule("net", "/fr/", url_rules.BLOCK),
+]
+#: How far the shares of each dimension keep their present imbalance (1) or lose it (0), and the tokens kept.
+MIX_POWERS, MIX_KEEP = {"source": 0.7, "lang": 0.8, "topic": 0.9}, 0.8
 #: Id that closes each document in the token files.
 END_ID = 2
 
@@ -71,3 +79,29 @@ def document_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
     scored = docs.select("doc_id", _held_out(5, 0).alias("held_out"), toxicity.toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", html_text.main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of every web page is allowed or blocked, and the rule behind it."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Documents as ``row`` with their tokens, topic, probability and whether they are sampled."""
+    topics = docs.select(F.struct("*").alias("row"), "source", "lang", mixing.text_topic("text").alias("topic"))
+    mixed = mixing.add_probabilities(topics, MIX_POWERS, mixing.count_words("row.text"), MIX_KEEP)
+    return mixed.select("row.row", "row.topic", "n_tokens", "probability").withColumn(
+        "sampled", mixing.is_sampled(F.col("row.doc_id"), F.col("probability")))
+
+
+def mixture_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's part in a mixture balanced over sources, languages and topics."""
+    return mix_documents(read_table(spark, folder, "documents")).select(
+        "row.doc_id", "row.source", "row.lang", "topic", "n_tokens", "probability", "sampled")
