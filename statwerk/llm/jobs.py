@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statwerk.llm import bpe, exact_dedup, html_text, language_id, mixing, simhash, token_files, toxicity, url_rules
+from statwerk.llm import bpe, exact_dedup, html_text, language_id, mixing, neighbours, simhash, token_files, toxicity, url_rules
 from statwerk.llm.sampling import draw_labelled
 from statwerk.session import checkpoint_root
 from statwerk.tables import read_table
@@ -105,3 +105,9 @@ def mixture_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's part in a mixture balanced over sources, languages and topics."""
     return mix_documents(read_table(spark, folder, "documents")).select(
         "row.doc_id", "row.source", "row.lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all vectors."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
