@@ -20,8 +20,12 @@ def draw_labelled(docs: DataFrame, labels: DataFrame, label: str, most: int, id:
     """
     one = (labels.where(F.col(id).isNotNull() & F.col(label).isNotNull())
            .groupBy(F.col(id).alias("_id")).agg(F.max(label).alias("_label")))
-    order = Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id")
-    drawn = one.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
+    # A first cut by the hash leaves about twice the wanted rows of each label, however many there are.
+    sizes = one.groupBy("_label").agg(F.count("*").alias("_n")).withColumnRenamed("_label", "_of")
+    chance = F.pmod(F.xxhash64("_id"), F.lit(1 << 40)) / float(1 << 40)
+    few = one.join(sizes, F.col("_label") == F.col("_of")).where(chance * F.col("_n") < 2 * most + 50)
+    order = Window.partitionBy("_label").orderBy(chance, "_id")
+    drawn = few.select("_id", "_label").withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
     rows = (docs.where(F.length(text).between(1, LONGEST)).join(F.broadcast(drawn), F.col(id) == F.col("_id"))
             .select(F.col(text).alias("text"), F.col("_label").alias("label")).collect())
     rows.sort(key=lambda r: (str(r.label), r.text))
