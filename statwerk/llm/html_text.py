@@ -1,8 +1,8 @@
 """Main text of web pages by composite text density.
 
 Article text has many characters for each tag and few of them in links; menus and
-lists of teasers have the opposite. For every node of a page this ratio, corrected for
-links, is its density. The node whose children have the largest sum of densities holds
+lists of teasers have the opposite. The characters outside links for each tag are a
+node's density. The node whose children have the largest sum of densities holds
 the article. The lowest density on the way from the body to that node is the page's
 threshold: neighbours along that way that reach it belong to the article too, which
 keeps articles that are split into several sections.
@@ -19,7 +19,6 @@ ignored and an unclosed comment runs to the end. Text without any tag is the art
 from __future__ import annotations
 
 import html
-import math
 import re
 from collections import Counter
 
@@ -127,27 +126,17 @@ class _Page:
 
 
 def _densities(page: _Page) -> list[float]:
-    """Composite text density of each node."""
+    """Characters outside links for each tag, of every node with all it holds."""
     n = len(page.tags)
-    chars, link_chars, tags, link_tags = [0] * n, [0] * n, [1] * n, [0] * n
-    in_link = [False] * n
+    chars, tags, in_link = [0] * n, [1] * n, [False] * n
     for k in range(1, n):
         in_link[k] = page.tags[k] == "a" or in_link[page.parent[k]]
-        link_tags[k] = int(in_link[k])
     for k, text in page.texts:
-        size = len(text) - text.isspace()
-        chars[k] += size
-        link_chars[k] += size * in_link[k]
+        chars[k] += 0 if in_link[k] or text.isspace() else len(text)
     for k in range(n - 1, 0, -1):
-        up = page.parent[k]
-        for counts in (chars, link_chars, tags, link_tags):
-            counts[up] += counts[k]
-    linked = link_chars[page.body] / max(1, chars[page.body])
-    found = []
-    for c, lc, t, lt in zip(chars, link_chars, tags, link_tags):
-        base = math.log(c / max(1, c - lc) * lc + linked * c + math.e)
-        found.append(c / t * math.log(c / max(1, lc) * t / max(1, lt) + 1) / math.log(base + 1) if c else 0.0)
-    return found
+        chars[page.parent[k]] += chars[k]
+        tags[page.parent[k]] += tags[k]
+    return [c / t for c, t in zip(chars, tags)]
 
 
 def extract_text(source: str | None) -> str:
