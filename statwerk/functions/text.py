@@ -32,10 +32,10 @@ def split_fields(line: Column, sep: str = ";") -> Column:
     quoted field become one quote.
     """
     pattern = sep + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    raw = F.split(line, pattern, -1)
-    return F.transform(raw, lambda f: F.when(
+    quoted = F.transform(F.split(line, pattern, -1), lambda f: F.when(
         f.rlike(r'^".*"$'),
         F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')).otherwise(f))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, sep, -1))
 
 
 def field(fields: Column, index: int) -> Column:
@@ -59,13 +59,12 @@ def repair_latin1(text: Column) -> Column:
     return F.when(has_mojibake(text) & latin1_only & decoded.isNotNull(), decoded).otherwise(text)
 
 
-# Unit text that labels may carry, removed before a label is used.
-UNIT_TEXT = r"\s*(?:\((?:Tsd\.|Mio\.|1000)?\s*(?:EUR|Euro|km|%|Anzahl)\)|in\s+(?:Tsd\.|Mio\.)\s*EUR|Tsd\.\s*EUR)\s*$"
+# Unit text that labels may carry before or after their words.
+_UNITS = r"(?:in\s+)?(?:\((?:Tsd\.|Mio\.|1000)?\s*(?:EUR|Euro|km|%|Anzahl)\)|(?:Tsd\.|Mio\.|1000)\s*EUR|EUR\s+1000)"
+UNIT_TEXT = rf"^\s*{_UNITS}\s+|\s+{_UNITS}\s*$"
 
 
-def clean_label(label: Column, max_len: int = 200) -> Column:
-    """A display label without unit text, trimmed, at most ``max_len`` characters
-    (longer ones end in ``...``); a missing or empty label is ``Unknown``."""
+def clean_label(label: Column) -> Column:
+    """A label in full length without unit text, trimmed; a missing or empty one is ``Unknown``."""
     t = strip_ws(F.regexp_replace(strip_ws(label), UNIT_TEXT, ""))
-    cut = F.when(F.length(t) > max_len, F.concat(F.substring(t, 1, max_len - 3), F.lit("..."))).otherwise(t)
-    return F.when(t.isNull() | (t == ""), F.lit("Unknown")).otherwise(cut)
+    return F.when(t.isNull() | (t == ""), F.lit("Unknown")).otherwise(t)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 LARGE_TABLE_KEYS = {
     "facts_legacy": ["fact_id"],
     "export_lines": ["file_path", "line_no"],
+    "office_exports": ["file_path", "line_no"],
     "commuter_lines": ["file_path", "line_no"],
     "wage_sheets": ["file_path", "sheet", "row_no"],
 }

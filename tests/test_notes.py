@@ -22,10 +22,10 @@ def test_note_styles(spark):
         ("operator:private|Privat", "Baugewerbe; Umsatz: 5 Tsd. EUR", None)]
 
 
-def test_labels_lose_units_and_are_cut(spark):
+def test_labels_lose_units_and_stay_whole(spark):
     from statwerk.functions.text import clean_label
     long = "x" * 250
     df = spark.createDataFrame([("Personalauszahlungen (Tsd. EUR)",), ("Zinsen in Tsd. EUR",), (None,), ("  ",),
                                 (long,)], "label string")
     got = [r[0] for r in df.select(clean_label(F.col("label"))).collect()]
-    assert got == ["Personalauszahlungen", "Zinsen", "Unknown", "Unknown", "x" * 197 + "..."]
+    assert got == ["Personalauszahlungen", "Zinsen", "Unknown", "Unknown", long]
