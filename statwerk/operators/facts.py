@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statwerk.functions.breakdowns import decode_breakdowns
+from statwerk.functions.breakdowns import decode_breakdowns, is_total_expr
 from statwerk.model import BREAKDOWNS, FACT_COLUMNS, FACT_KEY, VALUE_TYPE
 from statwerk.operators.dims import bounded_broadcast
 
@@ -51,18 +51,18 @@ def resolve_legacy(legacy: DataFrame, geography: DataFrame, time_periods: DataFr
     return rows.withColumn("reject_reason", reason)
 
 
-def newest_per_key(rows: DataFrame, key: list[str], order: list[str], keep: list[str]) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` tuple.
+def newest_per_key(rows: DataFrame, key: list[str], order: list[str], value: str, details: list[str]) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``order`` tuple, which must be unique.
 
     A grouped ``max_by`` aggregates partially before the shuffle, so repeated
     loads that land in one task collapse early; the shuffle is on the full key,
-    which spreads even a hot indicator over many tasks.
+    which spreads even a hot indicator over many tasks. The details travel
+    apart from the value, so Spark drops them where a query doesn't use them.
     """
-    payload = F.struct(*[F.col(c) for c in keep])
-    ranking = F.struct(*[F.col(c) for c in order])
+    ranking = F.struct(*order)
     return (rows.groupBy(*key)
-            .agg(F.max_by(payload, ranking).alias("_kept"))
-            .select(*key, *[F.col("_kept." + c).alias(c) for c in keep]))
+            .agg(F.max_by(value, ranking).alias(value), F.max_by(F.struct(*details), ranking).alias("_kept"))
+            .select(*key, value, *[F.col("_kept." + c).alias(c) for c in details]))
 
 
 def current_facts(legacy: DataFrame, geography: DataFrame, time_periods: DataFrame) -> DataFrame:
@@ -76,11 +76,11 @@ def current_facts(legacy: DataFrame, geography: DataFrame, time_periods: DataFra
         F.col("region_code").isNotNull() & F.col("year").isNotNull() & F.col("value").isNotNull())
     kept = newest_per_key(
         rows, FACT_KEY, ["extracted_at", "loaded_at", "fact_id"],
-        ["value", "is_total", "notes", "data_quality_flag", "extracted_at", "loaded_at"])
+        "value", ["notes", "data_quality_flag", "extracted_at", "loaded_at"])
     return kept.select(
         *FACT_KEY,
         F.col("value").cast(VALUE_TYPE).alias("value"),
-        "is_total",
+        is_total_expr().alias("is_total"),  # from the key, so a filter on it moves below the shuffle
         "notes",
         F.coalesce(F.col("data_quality_flag"), F.lit("V")).alias("data_quality_flag"),
         F.col("extracted_at").cast("timestamp_ntz").alias("extracted_at"),

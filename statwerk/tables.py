@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables that grow with the data, with a unique row key. Everything else is a
@@ -20,6 +21,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; any other failure to read it is raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder has a table of this name."""
+    return has_files(spark, f"{folder.rstrip('/')}/{name}.parquet")
+
+
 def spread_narrow_scan(df: DataFrame, key: list[str]) -> DataFrame:
     """Hash-spread a scan that arrives in fewer partitions than the cluster has cores.
 

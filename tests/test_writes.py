@@ -41,19 +41,24 @@ def test_run_loads_validates_quarantines_and_upserts_idempotently(spark, small_d
     target = _fresh("loads")
     first = loads.run_loads(spark, small_dir, target)
     assert {e["source_system"] for e in first} == {"52111-01-02-4", "22421-02i", "82711-01i", "commuters",
-                                                   "8.3", "8.5"}
+                                                   "8.3", "8.5", "saved_responses", "wage_groups", "office_exports"}
     assert all(e["validation"] in ("pass", "fail") for e in first)
     version = first[0]["fact_table"]
     table = spark.read.parquet(version)
     assert table.groupBy(*FACT_KEY).count().filter("count > 1").count() == 0
-    # Loading the same inputs into the table just written changes nothing.
-    second = loads.run_loads(spark, small_dir, target, base=table)
+    # Facts that no source delivers keep their notes and times.
+    before = facts_of(spark, small_dir)
+    delivered = table.where("action != 'kept'").select("indicator_id").distinct()
+    assert _rows(table.drop("action").select(*before.columns).join(delivered, "indicator_id", "left_anti")) == _rows(
+        before.join(delivered, "indicator_id", "left_anti"))
+    # A second run starts from the version just written; the same inputs change nothing.
+    second = loads.run_loads(spark, small_dir, target)
     again = spark.read.parquet(second[0]["fact_table"])
-    assert _rows(again) == _rows(table)
+    assert _rows(again.drop("action")) == _rows(table.drop("action"))
     log = spark.read.parquet(f"{target}/load_log")
-    assert log.count() == 12
+    assert log.count() == 18
     assert log.select("run_id").distinct().count() == 2
-    assert glob.glob(f"{target}/quarantine/source=*")
+    assert glob.glob(f"{target}/quarantine/run=*/source=*")
 
 
 def test_run_loads_stops_a_batch_that_fails_validation(spark, small_dir):
