@@ -160,3 +160,16 @@ def test_run_loads_takes_declared_layouts_present_in_the_exports(spark, small_di
     got = {r.category: r.value for r in table.filter("indicator_id = 28 AND region_code = '05111' AND year = 2016")
            .collect()}
     assert got["total"] == 1500 and got["payment:staff"] == 600
+
+
+def test_a_broken_source_does_not_stop_the_summary(spark):
+    files = spark.createDataFrame([("a/1", 1), ("a/2", 1), ("a/2", 2)], "file_path string, line_no int")
+
+    def broken(rows):
+        raise ValueError("made up for the test")
+
+    sources = [("bad", files, broken, (files,)), ("good", files, lambda rows: (rows, rows.limit(1)), (files,)),
+               ("late", files, lambda rows: (rows.where("cast(file_path as int) = 1"), rows), (files,)),
+               ("empty", files.limit(0), lambda rows: (rows.limit(0), rows.limit(0)), (files,))]
+    assert [tuple(r) for r in loads.load_summary(spark, sources).collect()] == [
+        ("bad", 2, 0, 0, "failed"), ("good", 2, 3, 1, "success"), ("late", 2, 0, 0, "failed"), ("empty", 0, 0, 0, "failed")]
