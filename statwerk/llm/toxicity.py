@@ -23,6 +23,7 @@ from __future__ import annotations
 import functools
 import zlib
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Labelled documents of each class that are enough to fit the model on.
-FIT_TEXTS = 5000
+FIT_TEXTS = 3000
 #: Words of ordinary text that its dictionary is trained on, and the sizes of both dictionaries.
 ORDINARY_WORDS, ORDINARY_BYTES, TOXIC_BYTES = 200_000, 32_768, 4096
 #: Bytes that stand for each byte of a word, and the longest part of a word that is one window.
@@ -62,6 +63,11 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=params, dict_data=data)
 
 
+def _words(text: str | None) -> list[bytes]:
+    """Words in lower case; ASCII punctuation separates them like white space."""
+    return (text or "").lower().encode().translate(_SPACED).split()
+
+
 def _widen(word: bytes) -> bytes:
     wide = bytearray(WIDTH * len(word))
     for k, table in enumerate(_TABLES):
@@ -69,6 +75,7 @@ def _widen(word: bytes) -> bytes:
     return bytes(wide)
 
 
+_SPACED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 #: One permutation of all bytes for each of the bytes that stand for one.
 _TABLES = [bytes((b * m + m) % 256 for b in range(256)) for m in range(1, 2 * WIDTH, 2)]
 
@@ -77,7 +84,7 @@ _TABLES = [bytes((b * m + m) % 256 for b in range(256)) for m in range(1, 2 * WI
 ANCHOR = bytes(range(0, 256, 3))
 
 
-@functools.lru_cache(maxsize=300_000)
+@functools.lru_cache(maxsize=150_000)
 def _saving(word: bytes, ordinary: bytes, toxic: bytes) -> int:
     """Bytes that the toxic dictionary saves on a word, at most on one of its windows."""
     a, b = _compressor(ordinary).compress, _compressor(toxic + ordinary).compress
@@ -88,8 +95,7 @@ def _saving(word: bytes, ordinary: bytes, toxic: bytes) -> int:
 def savings(text: str | None, ordinary: bytes, toxic: bytes) -> np.ndarray:
     """Features of a text: a one, the largest saving, and for each level whether any word
     reaches it and how large a share of the words does."""
-    words = (text or "").lower().encode().split()
-    saved = np.array([_saving(w, ordinary, toxic) for w in words] or [0])
+    saved = np.array([_saving(w, ordinary, toxic) for w in _words(text)] or [0])
     shares = [(saved >= k).mean() for k in LEVELS]
     return np.array([1, min(saved.max(), 12) / 4, *(s > 0 for s in shares), *(min(20 * s, 1) for s in shares)])
 
@@ -100,17 +106,19 @@ def telling_words(toxic: list[str], ordinary: list[str]) -> list[bytes]:
     A word also tells if its first ``STEM`` bytes do, which covers inflected forms. It
     counts once for each word it follows, so that copied passages don't make their words telling.
     """
-    def pairs(texts: list[str]) -> set[tuple[bytes, bytes]]:
-        words = (t.lower().encode().split() for t in texts)
-        return {pair for w in words for pair in zip([b"", *w], w)}
+    def pairs(texts: list[str], among: Container[bytes] | None = None) -> set[tuple[bytes, bytes]]:
+        words = map(_words, texts)
+        return {(a, w) for ws in words for a, w in zip([b"", *ws], ws)
+                if among is None or w in among or w[:STEM] + b"*" in among}
 
     def count(found: set[tuple[bytes, bytes]]) -> Counter:
         return Counter(w for _, w in found) + Counter(w[:STEM] + b"*" for _, w in found if len(w) > STEM)
 
     found = pairs(toxic)
-    bad, good = count(found), count(pairs(ordinary))
     least = max(3, len(toxic) // 200)
-    telling = {w for w, n in bad.items() if n >= least and n / len(toxic) > 20 * good[w] / len(ordinary)}
+    bad = {w: n for w, n in count(found).items() if n >= least}
+    good = count(pairs(ordinary, {w for w, n in bad.items() if n / len(toxic) > 0.01}))
+    telling = {w for w, n in bad.items() if n / len(toxic) > max(0.01, 20 * good[w] / len(ordinary))}
     mixed = sorted((p for p in found if p[1] in telling or p[1][:STEM] + b"*" in telling),
                    key=lambda p: zlib.crc32(b" ".join(p)))
     return [b" " + w for _, w in mixed]
@@ -132,8 +140,8 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
     if len(bad) < 2 or len(good) < 2:
         return Model()
     seen = [t for k, t in enumerate(good) if k % 3], [t for k, t in enumerate(bad) if k % 3]
-    plain = [b" " + w for t in seen[0] for w in t.lower().encode().split()]
-    ordinary = _train(ORDINARY_BYTES, plain[::len(plain) // ORDINARY_WORDS + 1]) or b" "
+    step = sum(map(len, seen[0])) // (6 * ORDINARY_WORDS) + 1
+    ordinary = _train(ORDINARY_BYTES, [b" " + w for t in seen[0] for w in _words(t)[::step]]) or b" "
     special = _train(TOXIC_BYTES, telling_words(seen[1], seen[0]))
     x = np.array([savings(t, ordinary, special) for t in bad[::3] + good[::3]])
     y = np.repeat([1.0, 0.0], [len(bad[::3]), len(good[::3])])
