@@ -68,15 +68,6 @@ def category_code(notes: Column) -> Column:
     return F.when(F.coalesce(F.size(pairs), F.lit(0)) > 0, F.array_join(pairs, "|")).otherwise(F.lit(TOTAL))
 
 
-def category_key(category: Column) -> Column:
-    """The key of a single-pair category (``sector`` of ``sector:C``)."""
-    return F.split_part(category, F.lit(":"), F.lit(1))
-
-
-def is_single_pair(category: Column) -> Column:
-    return (category != F.lit(TOTAL)) & ~category.contains("|")
-
-
 def decode_breakdowns(df, gender="gender", nationality="nationality", age_group="age_group",
                       migration="migration_background", notes="notes"):
     """Add canonical breakdown columns and ``is_total`` to a frame of raw rows."""

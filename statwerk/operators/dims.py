@@ -88,8 +88,3 @@ def region_names(geography: DataFrame) -> DataFrame:
     """One trimmed name per region code (the smallest geo_id wins for repeated codes)."""
     return (geography.groupBy("region_code")
             .agg(F.min_by(strip_ws(F.col("region_name")), F.col("geo_id")).alias("region_name")))
-
-
-def active_regions(geography: DataFrame) -> DataFrame:
-    """Region codes of active catalogue rows."""
-    return geography.filter(F.col("is_active")).select("region_code").distinct()

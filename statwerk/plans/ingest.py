@@ -137,10 +137,14 @@ def gdp_measure_names(lines: DataFrame) -> DataFrame:
     with fewer than twelve cannot be loaded.
     """
     rows = ex.export_lines_of(lines, ex.GDP_TABLE).filter(F.col("line_no").isin(7, 8))
+
+    def from_fourth(cells: str) -> Column:
+        return F.slice(cells, F.lit(4), F.greatest(F.size(cells), F.lit(0)))
+
     heads = rows.groupBy("file_path").agg(
         F.max(F.when(F.col("line_no") == 7, F.col("fields"))).alias("upper"),
         F.max(F.when(F.col("line_no") == 8, F.col("fields"))).alias("lower"))
-    names = F.zip_with(F.slice("upper", 4, 1000), F.slice("lower", 4, 1000), lambda a, b: F.when(
+    names = F.zip_with(from_fourth("upper"), from_fourth("lower"), lambda a, b: F.when(
         F.coalesce(b, F.lit("")).isin("", a), a).otherwise(F.concat_ws(" ", a, b)))
     named = F.filter(names, lambda x: F.coalesce(x, F.lit("")) != "")
     return heads.select("file_path", named.alias("measures"), F.size(named).alias("measure_count"),

@@ -106,13 +106,6 @@ def split_by_region(rows: DataFrame, geography: DataFrame, require_active: bool
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 
-def newest_file_wins(facts: DataFrame, key: list[str], order: str = "file_path") -> DataFrame:
-    """One fact per key: the one from the greatest ``order`` value (the latest download)."""
-    others = [c for c in facts.columns if c not in key]
-    kept = facts.groupBy(*key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_k"))
-    return kept.select(*key, *[F.col("_k." + c).alias(c) for c in others])
-
-
 def emit_cells(rows: DataFrame, ids: list[str], cells: list[tuple[dict, Column]]) -> DataFrame:
     """Turn each row into one fact per cell; ``cells`` pairs fixed column values with a value.
 
