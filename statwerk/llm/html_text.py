@@ -7,9 +7,13 @@ the article. The lowest density on the way from the body to that node is the pag
 threshold: neighbours along that way that reach it belong to the article too, which
 keeps articles that are split into several sections.
 
-Elements that are never article text (navigation, footers, forms, scripts) and those
-whose class or id names them as such (adverts, cookie notices, comments) are left out
-before anything is measured.
+Elements that rarely hold article text (navigation, footers, forms) and those whose
+class or id names them as such (adverts, cookie notices, comments) are left out before
+anything is measured. Some pages wrap their article in such an element, so one that holds
+most of the page's text outside links stays (four fifths, if that is less than a
+paragraph). Comments, footers and the like can be longer than a short article; they stay
+only if the rest of the page has no paragraph of text and less than a fifth of it all.
+Scripts, styles and hidden elements are always left out.
 
 Defined results: a page that is null, empty or has no text gives an empty string.
 Broken markup never fails: unclosed elements end with their parent, stray end tags are
@@ -28,14 +32,20 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes noscript template".split())
-#: Elements that never hold article text; a header does if it belongs to an article.
-LEFT_OUT = frozenset("nav footer aside form button select dialog menu head svg object canvas audio video".split()) | RAW
-#: Words in a class or id that name parts around an article.
+#: Elements that rarely hold article text; a header does if it belongs to an article.
+AROUND = frozenset("nav footer aside form button select dialog menu svg object canvas audio video".split())
+#: Words of a class or id that name parts around an article.
 NAMED = frozenset(
     "ad ads advert adverts advertisement advertising banner banners breadcrumb breadcrumbs comment comments "
     "consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo "
     "promoted promotion related replies reply share sharing sidebar social sponsor sponsored subscribe teaser "
     "toolbar widget".split())
+#: Those elements and words whose text is often longer than a short article.
+OFTEN_LONG = frozenset(
+    "aside comment comments consent cookie cookies dialog disqus footer modal popup related replies reply "
+    "sidebar".split())
+#: Characters outside links that make a paragraph.
+PARAGRAPH_CHARS = 140
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike "
     "strong sub sup time tt u var wbr".split())
@@ -47,35 +57,45 @@ ENDS = {
 PARAGRAPH, TABLE, NOTHING = frozenset({"p"}), frozenset({"table"}), frozenset()
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'){0,99}+|[^>]*)>""", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 
-def _is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in LEFT_OUT or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    for name, *values in ATTRIBUTE.findall(attributes):
-        value = "".join(values).lower()
-        if name.lower() == "hidden" or name.lower() == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if name.lower() != "style" and not NAMED.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    return tag == "head" or "hidden" in attributes or bool(
+        re.search(r"display\s*:\s*none", attributes.get("style", "")))
+
+
+def _names_around(tag: str, attributes: dict[str, str], in_article: bool) -> set[str]:
+    """The element or words that speak for a part around the article.
+
+    A class or id counts as a whole: ``cookie-notice`` has only such words, ``with-sidebar`` has others too.
+    """
+    found = {tag} if tag in AROUND or tag == "header" and not in_article else set()
+    if tag in ("html", "body", "article", "main"):
+        return found
+    if attributes.get("aria-hidden") == "true":
+        found.add("hidden")
+    for name in " ".join(attributes.get(a, "") for a in ("class", "id", "role")).split():
+        words = set(re.findall(r"[^\W_]+", name))
+        if words and words <= NAMED:
+            found |= words
+    return found
 
 
 class _Page:
     """The nodes of a page in document order, with the texts they hold.
 
     Node 0 stands for the page. ``texts`` has pairs of a node and a piece of text;
-    a piece of a space marks the edge of a block.
+    a piece of a space marks the edge of a block. ``around`` has the names that speak
+    for a node being a part around the article.
     """
 
     def __init__(self, source: str):
-        self.parent, self.tags = [-1], [""]
+        self.parent, self.tags, self.in_link = [-1], [""], [False]
+        self.around: dict[int, set[str]] = {}
         self.texts: list[tuple[int, str]] = []
         self.body = 0
-        open_, hidden, at = [0], 0, 0  # open nodes; how many of the last ones are left out
+        open_, hidden, at = [0], 0, 0  # open nodes; how many of the last ones are hidden
         count = Counter()  # of open nodes by tag
         last = source.rfind(">") + 1  # no tag ends later
         if "<!--" in source[last:]:
@@ -108,6 +128,7 @@ class _Page:
             del open_[keep:]
             if closing:
                 continue
+            self.in_link.append(tag == "a" or self.in_link[open_[-1]])
             self.parent.append(open_[-1])
             self.tags.append(tag)
             if tag == "body" and not self.body:
@@ -120,23 +141,49 @@ class _Page:
                 continue
             open_.append(len(self.tags) - 1)
             count[tag] += 1
-            hidden += bool(hidden or _is_left_out(tag, m[3], count["article"] + count["main"] > 0))
+            attributes = {a[0].lower(): "".join(a[1:]).lower() for a in ATTRIBUTE.findall(m[3])} if m[3] else {}
+            hidden += bool(hidden or _is_hidden(tag, attributes))
+            if names := _names_around(tag, attributes, count["article"] + count["main"] > (tag in ("article", "main"))):
+                self.around[open_[-1]] = names
         if not hidden and at < len(source):
             self.texts.append((open_[-1], html.unescape(source[at:])))
 
 
-def _densities(page: _Page) -> list[float]:
-    """Characters outside links for each tag, of every node with all it holds."""
-    n = len(page.tags)
-    chars, tags, in_link = [0] * n, [1] * n, [False] * n
-    for k in range(1, n):
-        in_link[k] = page.tags[k] == "a" or in_link[page.parent[k]]
+def _characters(page: _Page, left_out: list[bool]) -> list[int]:
+    """Characters outside links of every node with all it holds."""
+    chars = [0] * len(page.tags)
     for k, text in page.texts:
-        chars[k] += 0 if in_link[k] or text.isspace() else len(text)
-    for k in range(n - 1, 0, -1):
+        chars[k] += 0 if page.in_link[k] or left_out[k] or text.isspace() else len(text)
+    for k in range(len(chars) - 1, 0, -1):
         chars[page.parent[k]] += chars[k]
+    return chars
+
+
+def _find_surroundings(page: _Page) -> list[bool]:
+    """Whether each node is, or lies in, a part around the article."""
+    nothing = [False] * len(page.tags)
+    if not page.around:
+        return nothing
+    long_ = nothing.copy()
+    for k in range(1, len(long_)):
+        long_[k] = long_[page.parent[k]] or not OFTEN_LONG.isdisjoint(page.around.get(k, ()))
+    chars, all_chars = _characters(page, long_), _characters(page, nothing)
+    if chars[0] < min(PARAGRAPH_CHARS, all_chars[0] / 5):
+        chars = all_chars
+    found = nothing.copy()
+    for k in range(1, len(found)):
+        most = 1 / 2 if chars[k] >= PARAGRAPH_CHARS else 4 / 5
+        found[k] = found[page.parent[k]] or k in page.around and chars[k] <= most * chars[0]
+    # Several such parts can share the whole text, none of them with most of it.
+    return found if _characters(page, found)[0] or not chars[0] else nothing
+
+
+def _densities(page: _Page, left_out: list[bool]) -> list[float]:
+    """Characters outside links for each tag, of every node with all it holds."""
+    tags = [1] * len(page.tags)
+    for k in range(len(tags) - 1, 0, -1):
         tags[page.parent[k]] += tags[k]
-    return [c / t for c, t in zip(chars, tags)]
+    return [c / t for c, t in zip(_characters(page, left_out), tags)]
 
 
 def extract_text(source: str | None) -> str:
@@ -144,7 +191,8 @@ def extract_text(source: str | None) -> str:
     if not source:
         return ""
     page = _Page(source)
-    density = _densities(page)
+    left_out = _find_surroundings(page)
+    density = _densities(page, left_out)
     sums = [0.0] * len(density)
     for k in range(1, len(density)):
         if page.tags[k] not in INLINE:
@@ -161,7 +209,7 @@ def extract_text(source: str | None) -> str:
     for k in range(len(density)):
         up = page.parent[k]
         kept[k] = k == best or up >= 0 and kept[up] or up in way[1:] and k not in way and density[k] >= threshold > 0
-    return " ".join("".join(text for k, text in page.texts if kept[k]).split())
+    return " ".join("".join(text for k, text in page.texts if kept[k] and not left_out[k]).split())
 
 
 def main_text(source: Column | str) -> Column:

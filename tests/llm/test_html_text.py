@@ -28,6 +28,25 @@ def test_article_text(page, text):
     assert extract_text(page) == text
 
 
+@pytest.mark.parametrize("start", [
+    "<div class='content with-sidebar'>", "<div class='no-sidebar'>", "<div id=has-comments>", "<div aria-hidden='false'>",
+    "<div data-hidden='no' data-class='ad'>", "<form action='/page'>", "<div class='widget'>", "<aside>",
+    "<div aria-hidden='true'>", "<form><div class='related content'>"])
+def test_an_element_around_the_article_keeps_it(start):
+    end = "".join(f"</{tag[1:].split()[0].rstrip('>')}>" for tag in reversed(start.replace("><", ">\n<").split("\n")))
+    page = f"<body>{MENU}{start}<p>{LONG}</p><p>{LONG}</p>{end}<footer>&copy; us</footer></body>"
+    assert extract_text(page) == f"{LONG} {LONG}"
+
+
+def test_long_parts_around_a_short_article_are_left_out():
+    for part in ("<div id='comments'>", "<div class='cookie-notice'>", "<div class=sidebar>"):
+        page = f"<form>{MENU}<div><p>{LONG}</p></div>{part}{f'<p>{LONG}</p>' * 9}</div></form>"
+        assert extract_text(page) == LONG
+    assert extract_text(f"<div class=widget><p>{LONG}</p></div><div class=widget><p>{LONG}</p></div>") == f"{LONG} {LONG}"
+    assert extract_text("<article><p>A short note.</p></article><footer>&copy; the owners of this site</footer>") == "A short note."
+    assert extract_text(f"<p>{LONG}</p><div hidden><p>{LONG}</p><p>{LONG}</p></div>") == LONG
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<", "<a ", "<p><b>", "</p>", '<a ">" ', "<!--", "<li>", "<script>", "<a 'x"])
 def test_broken_markup_takes_linear_time(piece):
     began = time.process_time()
