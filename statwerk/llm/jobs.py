@@ -18,7 +18,7 @@ SITE_RULES = [
     url_rules.Rule("www.example.com", "/en/", url_rules.ALLOW), url_rules.Rule("net", "/es/", url_rules.BLOCK),
     url_rules.Rule("net", "/fr/", url_rules.BLOCK),
 ]
-#: How far the shares of each dimension keep their present imbalance (1) or lose it (0), and the tokens kept.
+#: How far the shares of each dimension keep their present imbalance (1) or lose it (0), and the tokens kept at most.
 MIX_POWERS, MIX_KEEP = {"source": 0.7, "lang": 0.8, "topic": 0.9}, 0.8
 #: Id that closes each document in the token files.
 END_ID = 2

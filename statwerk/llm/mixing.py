@@ -6,6 +6,10 @@ combinations of values, one dimension after another, until every dimension meets
 targets. A document's probability follows from its combination's weight; a document is
 sampled if a hash of its id falls below that probability.
 
+No text is sampled twice, so a value can't have more tokens in the sample than in the
+corpus. The more tokens the sample keeps, the less its shares can change. It keeps the
+largest share of all tokens, up to the wanted one, at which the targets are met.
+
 The corpus is reduced to one row for each combination before the driver rakes them, and
 these rows are joined back to the documents. Their number is checked.
 
@@ -24,6 +28,9 @@ from pyspark.sql import functions as F
 #: Combinations of values that the driver rakes and Spark broadcasts, at most.
 MOST_CELLS = 500_000
 ROUNDS = 200
+#: Share of the sample's tokens that may lie with other values than the targets say, so that
+#: a few very rare values don't shrink the sample.
+MISPLACED = 0.001
 
 
 def count_words(text: str) -> Column:
@@ -49,11 +56,12 @@ def temper(tokens: dict, power: float) -> dict:
     return {k: v / sum(raised.values()) for k, v in raised.items()}
 
 
-def rake(tokens: np.ndarray, values: list[np.ndarray], targets: list[np.ndarray]) -> np.ndarray:
-    """Token weights of all cells that meet the targets of every dimension.
+def rake(tokens: np.ndarray, values: list[np.ndarray], targets: list[np.ndarray],
+         most: np.ndarray | float = np.inf) -> np.ndarray:
+    """Token weights of all cells, up to ``most``, that meet the targets of every dimension.
 
     ``values`` holds each cell's value in each dimension as a number, ``targets`` the
-    share that each value should have.
+    share that each value should have. If ``most`` is too low for them, they are missed.
     """
     weights = tokens / max(tokens.sum(), 1)
     for _ in range(ROUNDS):
@@ -62,6 +70,7 @@ def rake(tokens: np.ndarray, values: list[np.ndarray], targets: list[np.ndarray]
             now = np.bincount(value, weights, minlength=len(target))
             goal = np.where(now > 0, target, 0)
             weights = weights * (goal / max(goal.sum(), 1e-300) / np.where(now > 0, now, 1))[value]
+        weights = np.minimum(weights, most)
         if np.abs(weights - before).max(initial=0) < 1e-12:
             break
     return weights
@@ -80,11 +89,44 @@ def calibrate(tokens: np.ndarray, weights: np.ndarray, keep: float) -> np.ndarra
     return np.where(tokens > 0, np.minimum(rate * high, 1), keep)
 
 
+def balance(tokens: np.ndarray, values: list[np.ndarray], targets: list[np.ndarray], keep: float) -> np.ndarray:
+    """Probabilities of all cells whose sample meets the targets and has at most the share ``keep`` of all tokens."""
+    total = tokens.sum()
+    if not total:
+        return np.full(len(tokens), keep)
+
+    def attempt(kept: float) -> np.ndarray | None:
+        goals = []
+        for value, target in zip(values, targets):
+            most = np.bincount(value, tokens, minlength=len(target)) / total / kept
+            goal = np.minimum(target, most)
+            missing = target.sum() - goal.sum()
+            if missing > MISPLACED:
+                return None
+            goals.append(goal + (most - goal) * missing / max((most - goal).sum(), 1e-300))
+        weights = rake(tokens, values, goals, tokens / total / kept)
+        misplaced = max(np.abs(np.bincount(v, weights, minlength=len(t)) - t).sum() / 2 for v, t in zip(values, targets))
+        return weights if misplaced <= 1.5 * MISPLACED else None
+
+    if (best := attempt(keep)) is not None:
+        return calibrate(tokens, best, keep)
+    best = rake(tokens, values, targets)
+    low, high = min(keep, 1 / (best[tokens > 0] / tokens[tokens > 0]).max() / total), keep
+    for _ in range(12):
+        middle = (low + high) / 2
+        if (found := attempt(middle)) is None:
+            high = middle
+        else:
+            low, best = middle, found
+    return calibrate(tokens, best, low)
+
+
 def add_probabilities(docs: DataFrame, powers: dict[str, float], tokens: Column, keep: float) -> DataFrame:
     """``docs`` as ``row`` with ``n_tokens`` and ``probability``.
 
     ``powers`` maps each dimension, a column of ``docs``, to the power that tempers its
-    present shares into targets.
+    present shares into targets. The sample has the share ``keep`` of all tokens, or less
+    if the targets ask for it.
     """
     names = list(powers)
     keys = [F.col(c).cast("string").alias(f"_{k}") for k, c in enumerate(names)]
@@ -102,7 +144,7 @@ def add_probabilities(docs: DataFrame, powers: dict[str, float], tokens: Column,
         goal = temper(dict(enumerate(np.bincount(value, size, minlength=len(found)))), powers[name])
         values.append(value)
         targets.append(np.array([goal.get(i, 0.0) for i in range(len(found))]))
-    chance = calibrate(size, rake(size, values, targets), keep)
+    chance = balance(size, values, targets, keep)
     schema = ", ".join([*(f"c{k} string" for k in range(len(names))), "probability double"])
     table = docs.sparkSession.createDataFrame([(*c[:-1], float(p)) for c, p in zip(cells, chance)], schema)
     same = [rows[f"_{k}"].eqNullSafe(table[f"c{k}"]) for k in range(len(names))]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,25 @@ def test_a_hot_source_weighs_less_in_the_sample(spark):
     assert sum(r.row.source == "hot" for r in kept) / len(kept) < 0.25
 
 
+def test_the_expected_sample_meets_the_targets_of_every_dimension(spark):
+    rng = np.random.default_rng(2)
+    rows = [(k, "hot" if rng.random() < 0.3 else f"s{rng.integers(20)}", str(rng.choice(["en", "de", "es"], p=[.65, .26, .09])),
+             str(rng.choice(["prose", "table", "note"], p=[.95, .04, .01])), int(rng.integers(50, 500))) for k in range(5000)]
+    rows.append((5000, "rare", "en", "prose", 1))  # doesn't shrink the sample
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, n long")
+    powers = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+    found = mixing.add_probabilities(docs, powers, F.col("n"), 0.8).collect()
+    kept = sum(r.n_tokens * r.probability for r in found)
+    assert 0.5 < kept / sum(r.n_tokens for r in found) <= 0.8 and all(r.probability <= 1 for r in found)
+    for name, power in powers.items():
+        tokens, sampled = Counter(), Counter()
+        for r in found:
+            tokens[r.row[name]] += r.n_tokens
+            sampled[r.row[name]] += r.n_tokens * r.probability / kept
+        for value, target in mixing.temper(tokens, power).items():
+            assert sampled[value] == pytest.approx(target, abs=0.002), (name, value)
+
+
 def test_topics(spark):
     texts = [None, "a b", "x | y | z | " * 30, "NO!! WAY!! " * 40, "a### b%%% " * 40, "some plain words " * 40]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "id int, text string")
