@@ -3,8 +3,8 @@
 Each half of a vector is quantised on its own with a small codebook, so two codebooks
 of ``CENTROIDS`` divide the space into ``CENTROIDS`` squared cells. A query takes the
 cells in the order of their summed inner products with its two halves, which a heap
-yields one by one, until they hold a given share of all entries. The entries of these
-cells are ranked by their exact inner products.
+yields one by one, until they hold a given share of all entries and enough of them for
+all wanted neighbours. The entries of these cells are ranked by their exact inner products.
 
 The codebooks are fitted on a bounded sample. The same sample, searched in full, sets
 the share of entries to visit: the smallest that finds the wanted recall. Vectors with
@@ -43,11 +43,12 @@ BLOCK_ENTRIES, GROUP_QUERIES = 8192, 20_000
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Codebooks of both halves and the share of entries a query visits."""
+    """Codebooks of both halves, and the share and number of entries a query visits at least."""
 
     first: np.ndarray
     second: np.ndarray
     share: float
+    least: int = 0
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
@@ -55,12 +56,12 @@ class MultiIndex:
         return _nearest(vectors[:, :half], self.first) * len(self.second) + _nearest(vectors[:, half:], self.second)
 
     def visit(self, vector: np.ndarray, sizes: np.ndarray) -> list[int]:
-        """Cells in the order of their summed inner products, until they hold the share of all entries."""
+        """Cells in the order of their summed inner products, until they hold the share and the least number of entries."""
         half = self.first.shape[1]
         a, b = self.first @ vector[:half], self.second @ vector[half:]
         by_a, by_b = np.argsort(-a, kind="stable").tolist(), np.argsort(-b, kind="stable").tolist()
         a, b, width = (-a[by_a]).tolist(), (-b[by_b]).tolist(), len(by_b)
-        wanted, held, visited = self.share * sizes.sum(), 0, []
+        wanted, held, visited = max(self.share * sizes.sum(), self.least), 0, []
         size = sizes.tolist()
         heap = [(a[0] + b[0], 0, 0)]
         while heap and held < wanted:
@@ -108,7 +109,7 @@ def fit_index(vectors: np.ndarray, top: int, recall: float = RECALL) -> MultiInd
         before[order] = np.cumsum(sizes[order]) - sizes[order]
         needed += (before[cells[np.argsort(-score)[:min(top, len(vectors) - 1)]]] / len(vectors)).tolist()
     share = float(np.quantile(needed, recall)) + 1 / len(vectors) if needed else 1.0
-    return MultiIndex(index.first, index.second, min(1.0, share))
+    return MultiIndex(index.first, index.second, min(1.0, share), top + 1)  # a query's own row is no neighbour
 
 
 def usable(vector: str) -> Column:

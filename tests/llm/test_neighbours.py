@@ -41,6 +41,17 @@ def test_recall_and_order_with_copies_and_odd_rows(spark, monkeypatch):
     assert [r.vec_id for r in by_query[400]] == list(range(200, 220))
 
 
+def test_stray_vectors_among_groups_of_copies_get_all_neighbours(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(10, 16))[rng.integers(0, 10, 3000)]
+    stray = rng.random(3000) < 0.03
+    vectors[stray] = rng.normal(size=(stray.sum(), 16))
+    rows = [(k, v.tolist(), "x") for k, v in enumerate(vectors)]
+    asked = [int(k) for k in np.flatnonzero(stray)] + [int(k) for k in np.flatnonzero(~stray)[:20]]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id").isin(asked), 20)
+    assert {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()} == dict.fromkeys(asked, 20)
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], "x"), (1, [0.5, 0.5], "x"), (3, [0.9, 0.0], "x")], SCHEMA)
     assert [(r.query_id, r["rank"], r.vec_id) for r in neighbours.nearest_neighbours(
