@@ -7,7 +7,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statwerk.llm import bpe, exact_dedup, html_text, language_id, mixing, neighbours, simhash, token_files, toxicity, url_rules
+from statwerk.llm import (
+    bpe, exact_dedup, html_text, language_id, lexical_search, mixing, neighbours, quality_rules, simhash, source_audit,
+    token_files, toxicity, url_rules,
+)
 from statwerk.llm.sampling import draw_labelled
 from statwerk.session import checkpoint_root
 from statwerk.tables import read_table
@@ -111,3 +114,20 @@ def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector among all vectors."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def ranked_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"))
+
+
+def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabulary of each source is from other sources, and the terms that set it apart."""
+    return source_audit.audit_sources(read_table(spark, folder, "documents"))
+
+
+def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and whether it keeps the quality rules of its language and source."""
+    return quality_rules.judge_documents(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "unusual")
