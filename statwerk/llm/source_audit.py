@@ -23,7 +23,6 @@ group without kept terms is compared too. A language with one source has no pair
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,83 +32,94 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statwerk.llm.terms import LETTER_BYTES, split_terms, utf8
+from statwerk.operators.dims import bounded_broadcast
 from statwerk.session import save_shared
 
 #: Lengths in bytes at which prefixes are counted.
 LEVELS = (3, 6, 10)
-#: A task writes its counts when it holds so many.
-MOST_COUNTS = 400_000
-#: Terms of a block and sources of a tile in the comparison.
-BLOCK_TERMS, TILE_SOURCES = 4096, 128
 #: Stands for whole terms among the levels.
 WHOLE = 0
+#: A task writes its counts after so many terms.
+PART_TERMS = 1 << 22
+#: Terms of a block and sources of a tile in the comparison.
+BLOCK_TERMS, TILE_SOURCES = 4096, 128
+
+COUNTS = "level int, lang string, term binary, docs long, sources array<long>, times array<long>"
 
 
 class Counts:
-    """Documents and repeats of the prefixes and terms of some documents."""
+    """Counts the prefixes and terms of some documents of one language."""
 
     def __init__(self) -> None:
-        self.prefixes: dict[tuple[str, int], Counter] = defaultdict(Counter)
-        self.docs: dict[tuple[str, str], Counter] = defaultdict(Counter)
-        self.repeats: dict[tuple[str, str], Counter] = defaultdict(Counter)
-
-    def add(self, lang: str, source: str, text: bytes) -> None:
-        found = split_terms(text, LETTER_BYTES)
-        self.repeats[lang, source].update(found)
-        distinct = set(found)
-        self.docs[lang, source].update(distinct)
+        self.codes: dict[bytes, int] = {}
+        self.terms: list[np.ndarray] = []
+        self.sources: list[int] = []
+
+    def add(self, source: int, text: bytes) -> int:
+        codes, found = self.codes, split_terms(text, LETTER_BYTES)
+        self.terms.append(np.fromiter((codes.setdefault(t, len(codes)) for t in found), np.int64, len(found)))
+        self.sources.append(source)
+        return len(found)
+
+    def rows(self, lang: str) -> Iterator[pa.RecordBatch]:
+        """The documents of each prefix, then those of each term with its repeats by source."""
+        doc = np.repeat(np.arange(len(self.terms)), [len(t) for t in self.terms])
+        key, repeats = np.unique(np.concatenate(self.terms) << 32 | doc, return_counts=True)
+        if not len(key):
+            return
+        term, doc, names = key >> 32, key & 0xFFFFFFFF, list(self.codes)
         for level in LEVELS:
-            distinct = {t for t in distinct if len(t) > level}
-            self.prefixes[lang, level].update({t[:level] for t in distinct})
-
-    def __len__(self) -> int:
-        return sum(map(len, self.docs.values())) + sum(map(len, self.prefixes.values()))
+            prefixes: dict[bytes, int] = {}
+            prefix = np.array([prefixes.setdefault(t[:level], len(prefixes)) if len(t) > level else -1 for t in names])[term]
+            pairs = np.unique(prefix[prefix >= 0] << 32 | doc[prefix >= 0])
+            nothing = pa.nulls(len(prefixes), pa.list_(pa.int64()))
+            yield _batch(level, lang, list(prefixes), np.bincount(pairs >> 32, minlength=len(prefixes)), nothing, nothing)
 
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        for (lang, level), docs in self.prefixes.items():
-            yield _batch(level, lang, None, docs, None)
-        for (lang, source), docs in self.docs.items():
-            yield _batch(WHOLE, lang, source, docs, self.repeats[lang, source])
+        sources, number = np.unique(self.sources, return_inverse=True)
+        pairs, at = np.unique(term * len(sources) + number[doc], return_inverse=True)
+        lists = pa.array(np.searchsorted(pairs, np.arange(len(names) + 1) * len(sources)), pa.int32())
+        times = np.bincount(at, weights=repeats).astype(np.int64)
+        yield _batch(WHOLE, lang, names, np.bincount(term), pa.ListArray.from_arrays(lists, pa.array(sources[pairs % len(sources)])),
+                     pa.ListArray.from_arrays(lists, pa.array(times)))
 
 
-def _batch(level: int, lang: str, source: str | None, docs: Counter, repeats: Counter | None) -> pa.RecordBatch:
-    n = len(docs)
-    times = pa.nulls(n, pa.int64()) if repeats is None else pa.array([repeats[t] for t in docs], pa.int64())
+def _batch(level: int, lang: str, names: list[bytes], docs: np.ndarray, sources: pa.Array, times: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([
-        pa.array([level] * n, pa.int32()), pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()),
-        pa.array(list(docs), pa.binary()), pa.array(list(docs.values()), pa.int64()), times],
-        ["level", "lang", "source", "term", "docs", "times"])
+        pa.array([level] * len(names), pa.int32()), pa.array([lang] * len(names), pa.string()), pa.array(names, pa.binary()),
+        pa.array(docs, pa.int64()), sources, times], ["level", "lang", "term", "docs", "sources", "times"])
 
 
-def count_terms(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Counts of prefixes (by ``level``) and whole terms of all ``docs``, in parts that add up."""
+def count_terms(docs: DataFrame) -> DataFrame:
+    """Counts of prefixes (by ``level``) and whole terms of all ``docs``, in parts that add up.
+
+    ``docs`` holds ``lang``, the number of the source as ``number``, and ``text``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counts()
+        counts: dict[str, Counts] = {}
+        size = 0
         for batch in batches:
-            for k, (lang, source, body) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                                         utf8(batch.column(2)))):
-                counts.add(lang, source, body)
-                if k % 64 == 0 and len(counts) >= MOST_COUNTS:
-                    yield from counts.rows()
-                    counts = Counts()
-        yield from counts.rows()
+            for lang, number, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2))):
+                size += counts.setdefault(lang, Counts()).add(number, text)
+                if size >= PART_TERMS:
+                    for name, held in counts.items():
+                        yield from held.rows(name)
+                    counts, size = {}, 0
+        for name, held in counts.items():
+            yield from held.rows(name)
 
-    rows = docs.select("lang", "source", F.col(text).cast("string").alias("text"))
-    return save_shared(rows.mapInArrow(run, "level int, lang string, source string, term binary, docs long, times long"),
-                       "term-counts")
+    return save_shared(docs.select("lang", "number", "text").mapInArrow(run, COUNTS), "term-counts")
 
 
 def frequent_terms(counts: DataFrame, least_docs: int) -> DataFrame:
-    """Whole terms in at least ``least_docs`` documents of their language: ``lang``, ``source``, ``term`` and ``times``."""
+    """Whole terms in at least ``least_docs`` documents of their language: ``lang``, ``number``, ``term`` and ``times``."""
     kept = None
     for level in LEVELS:
         found = _with_enough(_extend(counts.where(F.col("level") == level), kept, level), least_docs, "prefix")
         kept = save_shared(found if kept is None else found.unionByName(kept), "prefixes")
     terms = _extend(counts.where(F.col("level") == WHOLE), kept, None)
-    terms = terms.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("times").alias("times"))
-    terms = save_shared(terms, "terms")
-    return terms.join(_with_enough(terms, least_docs, "term"), ["lang", "term"], "left_semi").select(
-        "lang", "source", "term", "times")
+    terms = terms.join(_with_enough(terms, least_docs, "term"), ["lang", "term"], "left_semi")
+    held = terms.select("lang", "term", F.explode(F.arrays_zip("sources", "times")).alias("held"))
+    return held.groupBy("lang", F.col("held.sources").alias("number"), "term").agg(F.sum("held.times").alias("times"))
 
 
 def _with_enough(counts: DataFrame, least_docs: int, name: str) -> DataFrame:
@@ -149,20 +159,19 @@ def audit_sources(docs: DataFrame, least_docs: int = 3, top_terms: int = 200, la
     than its language and that add most to the distance from it.
     """
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"),
-                       F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), F.col(text).alias("text"))
-    terms = save_shared(frequent_terms(count_terms(docs), least_docs), "frequent-terms")
-    by_lang = terms.groupBy("lang", "term").agg(F.sum("times").alias("times"))
-    langs = by_lang.groupBy("lang").agg(F.count("*").alias("v"), F.sum("times").alias("lang_n"))
-    held = terms.groupBy("lang", "source").agg(F.sum("times").alias("n"))
-    groups = save_shared(
-        docs.select("lang", "source").distinct().join(held, ["lang", "source"], "left").join(langs, "lang", "left")
-        .select("lang", "source", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("v", F.lit(0)).alias("v"), "lang_n"),
+                       F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), F.col(text).cast("string").alias("text"))
+    sources = save_shared(docs.select("lang", "source").distinct().withColumn("number", F.monotonically_increasing_id()), "sources")
+    counts = count_terms(docs.join(bounded_broadcast(sources), ["lang", "source"]))
+    terms = save_shared(frequent_terms(counts, least_docs), "frequent-terms")
+    by_lang = save_shared(terms.groupBy("lang", "term").agg(F.sum("times").alias("lang_times")), "terms-of-languages")
+    langs = by_lang.groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_times").alias("lang_n"))
+    held = terms.groupBy("number").agg(F.sum("times").alias("n"))
+    groups = save_shared(sources.join(held, "number", "left").join(langs, "lang", "left").select(
+        "lang", "source", "number", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("v", F.lit(0)).alias("v"), "lang_n"),
         "source-groups")
 
-    p = share(F.col("times"), F.col("n") + F.col("v"))
-    known = terms.join(groups, ["lang", "source"]).select("lang", "source", "term", "v", "lang_n", p.alias("p"))
-    usual = by_lang.withColumnRenamed("times", "lang_times")
-    apart = (known.join(usual, ["lang", "term"]).withColumn("q", share(F.col("lang_times"), F.col("lang_n") + F.col("v")))
+    known = terms.join(bounded_broadcast(groups.drop("lang")), "number").withColumn("p", share(F.col("times"), F.col("n") + F.col("v")))
+    apart = (known.join(by_lang, ["lang", "term"]).withColumn("q", share(F.col("lang_times"), F.col("lang_n") + F.col("v")))
              .where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"),
                                     distance(F.col("p"), F.col("q")).alias("value")))
     ranks = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
@@ -174,42 +183,43 @@ def audit_sources(docs: DataFrame, least_docs: int = 3, top_terms: int = 200, la
 def _compare_sources(known: DataFrame, groups: DataFrame) -> DataFrame:
     """The distance of each source from every other one of its language, over all kept terms."""
     none = F.when(F.col("v") > 0, share(F.lit(0), F.col("n") + F.col("v"))).otherwise(F.lit(1))
-    members = groups.select("lang", "source", "v", none.alias("p"))
+    members = groups.select("lang", "source", "number", "v", none.alias("p"))
     tiles = members.groupBy("lang").agg(F.expr(f"count(*) div {TILE_SOURCES} + 1").alias("tiles"))
 
     def dealt(rows: DataFrame, block: Column) -> DataFrame:
         """Each row once for every tile of sources that its own is compared with."""
         rows = (rows.withColumn("block", block).join(tiles, "lang")
-                .withColumn("tile", F.pmod(F.xxhash64("source"), F.col("tiles")))
+                .withColumn("tile", F.pmod(F.xxhash64("number"), F.col("tiles")))
                 .withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)"))))
         return rows.select("lang", F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"),
-                           "block", "source", "tile", "term", "p")
+                           "block", "number", "tile", "term", "p")
 
     blocks = F.expr(f"v div {BLOCK_TERMS}")
     counted = dealt(known, F.pmod(F.xxhash64("term"), blocks + 1))
     present = dealt(members.withColumn("term", F.lit(None).cast("binary")), F.explode(F.sequence(F.lit(0).cast("long"), blocks)))
     sums = (counted.unionByName(present).groupBy("lang", "tile_a", "tile_b", "block")
-            .applyInPandas(_compare_block, "lang string, source string, item string, value long, seen long")
-            .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen")))
-    others = members.select("lang", F.col("source").alias("item"), F.col("p").alias("q"))
+            .applyInPandas(_compare_block, "a long, b long, value long, seen long")
+            .groupBy("a", "b").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen")))
+    one = members.select("lang", "source", F.col("number").alias("a"), "v", "p")
+    two = members.select(F.col("source").alias("item"), F.col("number").alias("b"), F.col("p").alias("q"))
     # Terms that neither source has add the same for each of them.
     rest = (F.col("v") - F.col("seen")) * distance(F.col("p"), F.col("q"))
-    return sums.join(members, ["lang", "source"]).join(others, ["lang", "item"]).select(
+    return sums.join(one, "a").join(two, "b").select(
         "lang", "source", F.lit("pair").alias("part"), "item", (F.col("value") + rest).alias("value"))
 
 
 def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Summed distances between the sources of two tiles over one block of terms."""
     counted, members = rows[rows["term"].notna()], rows[rows["term"].isna()]
-    names, tile, none = members["source"].to_numpy(), members["tile"].to_numpy(), members["p"].to_numpy()
+    numbers, tile, none = members["number"].to_numpy(), members["tile"].to_numpy(), members["p"].to_numpy()
     codes, seen = pd.factorize(counted["term"])
     shares = np.repeat(none[:, None], len(seen), axis=1)
-    shares[pd.Index(names).get_indexer(counted["source"]), codes] = counted["p"].to_numpy()
+    shares[pd.Index(numbers).get_indexer(counted["number"]), codes] = counted["p"].to_numpy()
     tile_a, tile_b = rows["tile_a"].iloc[0], rows["tile_b"].iloc[0]
     out = []
-    for k in range(len(names)):
-        others = np.flatnonzero((tile == (tile_b if tile[k] == tile_a else tile_a)) & (np.arange(len(names)) != k))
+    for k in range(len(numbers)):
+        others = np.flatnonzero((tile == (tile_b if tile[k] == tile_a else tile_a)) & (np.arange(len(numbers)) != k))
         q = shares[others]
-        out.append(pd.DataFrame({"source": names[k], "item": names[others],
+        out.append(pd.DataFrame({"a": numbers[k], "b": numbers[others],
                                  "value": ((shares[k] - q) ** 2 // q).sum(axis=1)}))
-    return pd.concat(out).assign(lang=rows["lang"].iloc[0], seen=len(seen))[["lang", "source", "item", "value", "seen"]]
+    return pd.concat(out).assign(seen=len(seen))

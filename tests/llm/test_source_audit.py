@@ -61,13 +61,13 @@ def test_values_and_ranks_equal_those_of_plain_counting(spark):
 def test_blocks_and_tiles_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(source_audit, "BLOCK_TERMS", 7)
     monkeypatch.setattr(source_audit, "TILE_SOURCES", 3)
-    monkeypatch.setattr(source_audit, "MOST_COUNTS", 50)
+    monkeypatch.setattr(source_audit, "PART_TERMS", 50)
     assert _found(spark, _corpus()) == _audit(_corpus())
 
 
 def test_whole_terms_remain_after_all_prefixes(spark):
-    docs = [("en", "a", f"common un{ending}") for ending in ("usual", "usual", "usually", "usually", "usually", "seen")]
-    counts = source_audit.count_terms(spark.createDataFrame(docs, "lang string, source string, text string"))
+    docs = [("en", 1, f"common un{ending}") for ending in ("usual", "usual", "usually", "usually", "usually", "seen")]
+    counts = source_audit.count_terms(spark.createDataFrame(docs, "lang string, number long, text string"))
     assert {r.term.decode(): r.times for r in source_audit.frequent_terms(counts, 3).collect()} == {"common": 6, "unusually": 3}
 
 
