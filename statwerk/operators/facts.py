@@ -51,6 +51,12 @@ def resolve_legacy(legacy: DataFrame, geography: DataFrame, time_periods: DataFr
     return rows.withColumn("reject_reason", reason)
 
 
+def accepted_loads(legacy: DataFrame, geography: DataFrame, time_periods: DataFrame) -> DataFrame:
+    """Decoded legacy rows that become facts, repeated loads included."""
+    return resolve_legacy(legacy, geography, time_periods).filter(
+        F.col("region_code").isNotNull() & F.col("year").isNotNull() & F.col("value").isNotNull())
+
+
 def newest_per_key(rows: DataFrame, key: list[str], order: list[str], value: str, details: list[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple, which must be unique.
 
@@ -72,10 +78,8 @@ def current_facts(legacy: DataFrame, geography: DataFrame, time_periods: DataFra
     largest ``fact_id``. Rows with an unknown region or period, or a null value,
     are left out (see :func:`legacy_rejects`).
     """
-    rows = resolve_legacy(legacy, geography, time_periods).filter(
-        F.col("region_code").isNotNull() & F.col("year").isNotNull() & F.col("value").isNotNull())
     kept = newest_per_key(
-        rows, FACT_KEY, ["extracted_at", "loaded_at", "fact_id"],
+        accepted_loads(legacy, geography, time_periods), FACT_KEY, ["extracted_at", "loaded_at", "fact_id"],
         "value", ["notes", "data_quality_flag", "extracted_at", "loaded_at"])
     return kept.select(
         *FACT_KEY,

@@ -58,13 +58,13 @@ DEFAULT_YEARS = (2000, 2024)
 MAX_ANSWER_ROWS = 60
 
 
-def _clean_name(name: Column) -> Column:
+def clean_name(name: Column) -> Column:
     return F.regexp_replace(strip_ws(name), r",\s*Stadt$", "")
 
 
 def region_phrases(geography: DataFrame) -> DataFrame:
     """Active districts and municipalities with their lower-case match phrase and first word."""
-    phrase = F.lower(_clean_name(F.col("region_name")))
+    phrase = F.lower(clean_name(F.col("region_name")))
     return (geography.filter(F.col("is_active") & F.col("region_type").isin("district", "municipality"))
             .select(F.col("region_code"), phrase.alias("phrase"))
             .filter(F.length("phrase") > 0)
@@ -190,17 +190,22 @@ def match_indicators_job(spark: SparkSession, folder: str) -> DataFrame:
     return match_indicators(tags, t.user_questions, t.indicators)
 
 
-def answer_questions(facts: DataFrame, tags: DataFrame, matches: DataFrame, indicators: DataFrame) -> DataFrame:
-    """The matched indicator's total series for the named regions and years, newest first, capped."""
+def asked_series(tags: DataFrame, matches: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The indicator, regions and range of years that each question asks for, one row per region."""
     ids = bounded_broadcast(indicators.select("indicator_code", "indicator_id"))
     years = F.col("years")
-    asked = (tags.join(matches.filter(F.col("indicator_code").isNotNull()), "question_id")
-             .join(ids, "indicator_code")
-             .select("question_id", "indicator_code", "indicator_id",
-                     F.explode(F.when(F.size("regions") > 0, F.col("regions"))
-                               .otherwise(F.array(*[F.lit(r) for r in DEFAULT_REGIONS]))).alias("region_code"),
-                     F.when(F.size(years) > 0, F.array_min(years)).otherwise(DEFAULT_YEARS[0]).alias("_from"),
-                     F.when(F.size(years) > 0, F.array_max(years)).otherwise(DEFAULT_YEARS[1]).alias("_to")))
+    return (tags.join(matches.filter(F.col("indicator_code").isNotNull()), "question_id")
+            .join(ids, "indicator_code")
+            .select("question_id", "indicator_code", "indicator_id",
+                    F.explode(F.when(F.size("regions") > 0, F.col("regions"))
+                              .otherwise(F.array(*[F.lit(r) for r in DEFAULT_REGIONS]))).alias("region_code"),
+                    F.when(F.size(years) > 0, F.array_min(years)).otherwise(DEFAULT_YEARS[0]).alias("_from"),
+                    F.when(F.size(years) > 0, F.array_max(years)).otherwise(DEFAULT_YEARS[1]).alias("_to")))
+
+
+def answer_questions(facts: DataFrame, tags: DataFrame, matches: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The matched indicator's total series for the named regions and years, newest first, capped."""
+    asked = asked_series(tags, matches, indicators)
     rows = facts.filter(F.col("is_total")).select("indicator_id", "region_code", "year", "value")
     joined = asked.join(rows, ["indicator_id", "region_code"]).filter(F.col("year").between(F.col("_from"), F.col("_to")))
     w = Window.partitionBy("question_id").orderBy(F.col("year").desc(), F.col("region_code"))

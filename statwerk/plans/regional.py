@@ -186,15 +186,50 @@ def series_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     return series_outliers(panel.period_change(facts_of(spark, folder)))
 
 
-@checks_sizes_once
-def breakdown_ratios_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Ratios over the stored facts, updated by the facts of all exports."""
+def _with_exports(spark: SparkSession, folder: str, indicators: list[int]) -> DataFrame:
+    """The stored facts of some indicators, updated by the facts of all exports."""
     t = Tables(spark, folder)
     exports = ingest_all_exports(t.export_lines.unionByName(t.office_exports), t.geography)[0]
     both = facts_of(spark, folder).select(*FACT_KEY, "value", F.lit(0).alias("_new")).unionByName(
         exports.select(*FACT_KEY, "value", F.lit(1).alias("_new")))
-    wanted = both.where(F.col("indicator_id").isin(22, 80, 82, 83, 86))
-    return breakdown_ratios(wanted.groupBy(*FACT_KEY).agg(F.max_by("value", "_new").alias("value")))
+    return both.where(F.col("indicator_id").isin(indicators)).groupBy(*FACT_KEY).agg(F.max_by("value", "_new").alias("value"))
+
+
+@checks_sizes_once
+def breakdown_ratios_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratios over the stored facts, updated by the facts of all exports."""
+    return breakdown_ratios(_with_exports(spark, folder, [22, 80, 82, 83, 86]))
+
+
+#: Ratios of two totals: factor, dividend and divisor.
+TOTAL_RATIOS = {
+    "manufacturing_compensation_share": (100, 43, 41), "services_compensation_share": (100, 47, 41),
+    "manufacturing_value_share": (100, 33, 31), "services_value_share": (100, 37, 31), "construction_share": (100, 20, 21),
+    "foreign_share": (100, 71, 67), "outpatient_share": (100, 76, 72), "staff_per_service": (1, 78, 77),
+    "services_per_10000_recipients": (10_000, 77, 76), "places_per_home": (1, 80, 79), "staff_per_place": (1, 81, 80),
+}
+RESIDENTS = 82
+
+
+def care_and_sector_ratios(facts: DataFrame) -> DataFrame:
+    """Ratios on care supply, foreign residents and branches, for regions and years that have both figures."""
+    def one(indicator: int, category: str = TOTAL) -> Column:
+        return value_in((F.col("indicator_id") == indicator) & (F.col("category") == category)).cast("double")
+
+    full, partial = one(RESIDENTS, "care_type:full"), one(RESIDENTS, "care_type:partial")
+    parts = {n: (factor, one(a), one(b)) for n, (factor, a, b) in TOTAL_RATIOS.items()}
+    parts["partial_inpatient_share"] = (100, partial, full + partial)
+    found = facts.where(plain_breakdowns()).groupBy("region_code", "year").agg(F.array(*[
+        F.struct(F.lit(n).alias("ratio_name"), (a * factor).alias("a"), b.alias("b")) for n, (factor, a, b) in parts.items()]).alias("r"))
+    return (found.select("region_code", "year", F.inline("r")).where("a is not null and b is not null")
+            .select("ratio_name", "region_code", "year", ratio("a", "b").alias("value")))
+
+
+@checks_sizes_once
+def care_and_sector_ratios_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratios on care supply, foreign population and economic sectors that regional reports use."""
+    wanted = sorted({RESIDENTS, *[i for _, *both in TOTAL_RATIOS.values() for i in both]})
+    return care_and_sector_ratios(_with_exports(spark, folder, wanted))
 
 
 def upsert_indicator_catalogue_job(spark: SparkSession, folder: str) -> DataFrame:

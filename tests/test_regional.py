@@ -106,3 +106,12 @@ def test_wage_labels_go_to_their_own_columns(spark):
                        (t, t, "under_25", t): 2000, (t, t, t, "occupation:köche_und_kellner"): 9}
     assert brackets == {f"bracket:{k}" for k in range(1, 6)} | {f"occupation:köche_und_kellner|bracket:{k}" for k in range(1, 6)}
     assert gaps == [(2024, "gender", 300, 10), (2024, "qualification", 2500, 100)]
+
+
+def test_ratios_of_totals_and_care_types(spark):
+    rows = [("05", 2020, 80, 30, {}), ("05", 2020, 79, 4, {}), ("05", 2020, 81, 15, {}), ("05", 2020, 71, 1, {}), ("05", 2020, 67, 0, {}),
+            ("05", 2020, 82, 6, {"category": "care_type:full"}), ("05", 2020, 82, 2, {"category": "care_type:partial"}),
+            ("05", 2020, 82, 99, {}), ("05", 2021, 80, 30, {}), ("05", 2021, 79, 4, {"gender": "male"})]
+    got = {(r.ratio_name, r.year): r.value for r in regional.care_and_sector_ratios(_facts(spark, rows)).collect()}
+    assert got == {("places_per_home", 2020): 7.5, ("staff_per_place", 2020): 0.5, ("foreign_share", 2020): None,
+                   ("partial_inpatient_share", 2020): 25.0}
