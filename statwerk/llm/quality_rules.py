@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statwerk.llm.terms import utf8
+from statwerk.llm.terms import Codes, utf8
 from statwerk.operators.dims import bounded_broadcast
 from statwerk.session import save_shared
 
@@ -64,11 +64,11 @@ MEASURES = [
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
-def count_repeated_words(words: list[bytes], codes: dict[bytes, int]) -> int:
+def count_repeated_words(words: list[bytes], codes: Codes) -> int:
     """Words that stand in a window of three words found at least twice. ``codes`` may be shared by texts."""
     if len(words) < 4:
         return 0
-    w = np.fromiter((codes.setdefault(word, len(codes)) for word in words), np.int64, len(words))
+    w = codes.of(words).astype(np.int64)
     pairs = np.unique(w[:-1] << 32 | w[1:], return_inverse=True)[1]
     windows, times = np.unique(pairs[:-1] << 32 | w[2:], return_inverse=True, return_counts=True)[1:]
     again = times[windows] > 1
@@ -78,7 +78,7 @@ def count_repeated_words(words: list[bytes], codes: dict[bytes, int]) -> int:
     return int(covered.sum())
 
 
-def count_text(text: bytes, codes: dict[bytes, int]) -> tuple[int, ...]:
+def count_text(text: bytes, codes: Codes) -> tuple[int, ...]:
     """The values of ``COUNTS`` for one text."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
@@ -89,13 +89,13 @@ def count_text(text: bytes, codes: dict[bytes, int]) -> tuple[int, ...]:
 def count_features(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, ``lang``, ``source``, the counts of each text and whether it fails the base rules."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes: dict[bytes, int] = {}
+        codes = Codes()
         for batch in batches:
             found = []
             for body in utf8(batch.column(3)):
                 found.append(count_text(body, codes))
                 if len(codes) > 1 << 20:
-                    codes = {}
+                    codes = Codes()
             columns = np.array(found, np.int64).reshape(-1, len(COUNTS)).T
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, columns)], ["id", "lang", "source", *COUNTS])
 

@@ -31,16 +31,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statwerk.llm.terms import LETTER_BYTES, split_terms, utf8
+from statwerk.llm.terms import LETTER_BYTES, Codes, split_terms, utf8
 from statwerk.operators.dims import bounded_broadcast
 from statwerk.session import save_shared
 
 #: Lengths in bytes at which prefixes are counted.
-LEVELS = (3, 6, 10)
+LEVELS = (4, 8)
 #: Stands for whole terms among the levels.
 WHOLE = 0
 #: A task writes its counts after so many terms.
-PART_TERMS = 1 << 22
+PART_TERMS = 1 << 23
 #: Terms of a block and sources of a tile in the comparison.
 BLOCK_TERMS, TILE_SOURCES = 4096, 128
 
@@ -51,35 +51,48 @@ class Counts:
     """Counts the prefixes and terms of some documents of one language."""
 
     def __init__(self) -> None:
-        self.codes: dict[bytes, int] = {}
+        self.codes = Codes()
         self.terms: list[np.ndarray] = []
         self.sources: list[int] = []
 
     def add(self, source: int, text: bytes) -> int:
-        codes, found = self.codes, split_terms(text, LETTER_BYTES)
-        self.terms.append(np.fromiter((codes.setdefault(t, len(codes)) for t in found), np.int64, len(found)))
+        found = split_terms(text, LETTER_BYTES)
+        self.terms.append(self.codes.of(found))
         self.sources.append(source)
         return len(found)
 
-    def rows(self, lang: str) -> Iterator[pa.RecordBatch]:
-        """The documents of each prefix, then those of each term with its repeats by source."""
-        doc = np.repeat(np.arange(len(self.terms)), [len(t) for t in self.terms])
-        key, repeats = np.unique(np.concatenate(self.terms) << 32 | doc, return_counts=True)
+    def rows(self, lang: str, least_docs: int) -> Iterator[pa.RecordBatch]:
+        """The documents of each prefix, then those of each term with its repeats by source.
+
+        A prefix of a term in ``least_docs`` documents is in as many, which is all that must
+        be known of it. Only for other prefixes the documents of their terms are united.
+        """
+        doc = np.repeat(np.arange(len(self.terms), dtype=np.int32), [len(t) for t in self.terms])
+        key, repeats = np.unique(np.concatenate(self.terms).astype(np.int64) << 32 | doc, return_counts=True)
         if not len(key):
             return
         term, doc, names = key >> 32, key & 0xFFFFFFFF, list(self.codes)
+        docs = np.bincount(term)
         for level in LEVELS:
-            prefixes: dict[bytes, int] = {}
-            prefix = np.array([prefixes.setdefault(t[:level], len(prefixes)) if len(t) > level else -1 for t in names])[term]
-            pairs = np.unique(prefix[prefix >= 0] << 32 | doc[prefix >= 0])
+            prefixes = Codes()
+            longer = np.flatnonzero([len(t) > level for t in names])
+            prefix = np.full(len(names), -1)
+            prefix[longer] = prefixes.of([names[k][:level] for k in longer])
+            held = np.zeros(len(prefixes), np.int64)
+            np.maximum.at(held, prefix[longer], docs[longer])
+            unsure = np.zeros(len(names), bool)
+            unsure[longer] = held[prefix[longer]] < least_docs
+            rare = unsure[term]
+            pairs = np.unique(prefix[term[rare]] << 32 | doc[rare]) >> 32
+            held = np.maximum(held, np.bincount(pairs, minlength=len(prefixes)))
             nothing = pa.nulls(len(prefixes), pa.list_(pa.int64()))
-            yield _batch(level, lang, list(prefixes), np.bincount(pairs >> 32, minlength=len(prefixes)), nothing, nothing)
+            yield _batch(level, lang, list(prefixes), held, nothing, nothing)
 
         sources, number = np.unique(self.sources, return_inverse=True)
         pairs, at = np.unique(term * len(sources) + number[doc], return_inverse=True)
         lists = pa.array(np.searchsorted(pairs, np.arange(len(names) + 1) * len(sources)), pa.int32())
         times = np.bincount(at, weights=repeats).astype(np.int64)
-        yield _batch(WHOLE, lang, names, np.bincount(term), pa.ListArray.from_arrays(lists, pa.array(sources[pairs % len(sources)])),
+        yield _batch(WHOLE, lang, names, docs, pa.ListArray.from_arrays(lists, pa.array(sources[pairs % len(sources)])),
                      pa.ListArray.from_arrays(lists, pa.array(times)))
 
 
@@ -89,10 +102,11 @@ def _batch(level: int, lang: str, names: list[bytes], docs: np.ndarray, sources:
         pa.array(docs, pa.int64()), sources, times], ["level", "lang", "term", "docs", "sources", "times"])
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
+def count_terms(docs: DataFrame, least_docs: int) -> DataFrame:
     """Counts of prefixes (by ``level``) and whole terms of all ``docs``, in parts that add up.
 
-    ``docs`` holds ``lang``, the number of the source as ``number``, and ``text``.
+    ``docs`` holds ``lang``, the number of the source as ``number``, and ``text``. Counts of
+    prefixes are exact up to ``least_docs`` and may be too small beyond it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counts] = {}
@@ -102,10 +116,10 @@ def count_terms(docs: DataFrame) -> DataFrame:
                 size += counts.setdefault(lang, Counts()).add(number, text)
                 if size >= PART_TERMS:
                     for name, held in counts.items():
-                        yield from held.rows(name)
+                        yield from held.rows(name, least_docs)
                     counts, size = {}, 0
         for name, held in counts.items():
-            yield from held.rows(name)
+            yield from held.rows(name, least_docs)
 
     return save_shared(docs.select("lang", "number", "text").mapInArrow(run, COUNTS), "term-counts")
 
@@ -161,7 +175,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 3, top_terms: int = 200, la
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"),
                        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), F.col(text).cast("string").alias("text"))
     sources = save_shared(docs.select("lang", "source").distinct().withColumn("number", F.monotonically_increasing_id()), "sources")
-    counts = count_terms(docs.join(bounded_broadcast(sources), ["lang", "source"]))
+    counts = count_terms(docs.join(bounded_broadcast(sources), ["lang", "source"]), least_docs)
     terms = save_shared(frequent_terms(counts, least_docs), "frequent-terms")
     by_lang = save_shared(terms.groupBy("lang", "term").agg(F.sum("times").alias("lang_times")), "terms-of-languages")
     langs = by_lang.groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_times").alias("lang_n"))

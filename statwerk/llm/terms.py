@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,17 @@ WORD_BYTES = _table(string.ascii_lowercase + string.digits)
 LETTER_BYTES = _table(string.ascii_lowercase)
 
 
+class Codes(dict):
+    """Numbers terms in the order in which they are first looked up."""
+
+    def __missing__(self, term: bytes) -> int:
+        self[term] = code = len(self)
+        return code
+
+    def of(self, terms: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, terms), np.int32, len(terms))
+
+
 def split_terms(text: bytes, table: bytes) -> list[bytes]:
     """The terms of a text in order, repeats included."""
     return text.translate(table).split()

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from statwerk.llm import quality_rules as rules
+from statwerk.llm.terms import Codes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -30,7 +31,7 @@ PIECE = st.sampled_from(["a", "b", "c ", " ", "\n", "\r\n", "\x1c", "\x85", "\xa
 @settings(max_examples=400, deadline=None)
 @given(st.lists(PIECE, max_size=40).map("".join))
 def test_counts_equal_plain_ones(text):
-    assert rules.count_text(text.encode(), {}) == _counts(text)
+    assert rules.count_text(text.encode(), Codes()) == _counts(text)
 
 
 def _prose(rng, n, words):

@@ -67,7 +67,7 @@ def test_blocks_and_tiles_change_nothing(spark, monkeypatch):
 
 def test_whole_terms_remain_after_all_prefixes(spark):
     docs = [("en", 1, f"common un{ending}") for ending in ("usual", "usual", "usually", "usually", "usually", "seen")]
-    counts = source_audit.count_terms(spark.createDataFrame(docs, "lang string, number long, text string"))
+    counts = source_audit.count_terms(spark.createDataFrame(docs, "lang string, number long, text string"), 3)
     assert {r.term.decode(): r.times for r in source_audit.frequent_terms(counts, 3).collect()} == {"common": 6, "unusually": 3}
 
 
