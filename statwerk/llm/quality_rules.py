@@ -55,11 +55,12 @@ class Measure:
     both_sides: bool = False
 
 
+#: The added lines and words keep a single repeat in a short text from weighing too much.
 MEASURES = [
     Measure("word_length", "word_chars / n_words", 0.3, both_sides=True),
     Measure("symbols", "n_symbols / n_words", 0.02),
-    Measure("repeated_lines", "n_dup_lines / n_lines", 0.04),
-    Measure("repeated_words", "n_repeat_words / n_words", 0.04),
+    Measure("repeated_lines", "n_dup_lines / (n_lines + 10)", 0.04),
+    Measure("repeated_words", "n_repeat_words / (n_words + 50)", 0.04),
 ]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
