@@ -46,7 +46,8 @@ def _cells(rows: DataFrame, ids: list[str], cells: list[tuple[dict, Column]]) ->
 
 def canonical(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fill breakdown columns a source lacks with ``total`` and order the columns;
-    ``keep`` names further columns carried at the end."""
+    ``keep`` names further columns carried at the end, as is the file of facts counted by file."""
+    keep += ("file_path",) if "file_path" in facts.columns else ()
     for c in ("gender", "nationality", "age_group", "migration_background", "category"):
         if c not in facts.columns:
             facts = facts.withColumn(c, F.lit(TOTAL))
@@ -60,9 +61,12 @@ def canonical(facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep)
 
 
-def _latest_file(facts: DataFrame, key: list[str]) -> DataFrame:
-    """One fact per key from the greatest ``file_path`` (then the last line)."""
-    kept = (facts.groupBy(*key)
+def _latest_file(facts: DataFrame, key: list[str], by_file: bool = False) -> DataFrame:
+    """One fact per key from the greatest ``file_path`` (then the last line).
+
+    With ``by_file``, one for each file that gives it: what each file would bring alone.
+    """
+    kept = (facts.groupBy(*key, *(["file_path"] if by_file else []))
             .agg(F.max_by(F.col("value"), F.struct("file_path", "line_no")).alias("value")))
     return kept
 
@@ -88,10 +92,10 @@ def establishment_cells(lines: DataFrame, geography: DataFrame) -> tuple[DataFra
     return cells.filter(F.col("year").isNotNull()), rejected
 
 
-def ingest_establishments(lines: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_establishments(lines: DataFrame, geography: DataFrame, by_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """Establishments by size (indicator 22): one fact per region, year and size class."""
     cells, rejected = establishment_cells(lines, geography)
-    facts = _latest_file(cells, ["region_code", "year", "category"])
+    facts = _latest_file(cells, ["region_code", "year", "category"], by_file)
     return canonical(facts.withColumn("indicator_id", F.lit(ESTABLISHMENTS))), _rejects(rejected, ex.ESTABLISHMENTS_TABLE)
 
 
@@ -102,7 +106,7 @@ def care_level(text: Column) -> Column:
                   F.concat(F.lit("care_level:"), F.regexp_extract(t, r"(\d+)$", 1))))
 
 
-def ingest_care(lines: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_care(lines: DataFrame, geography: DataFrame, by_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """Care recipients (indicators 72-75) by care level."""
     rows, rejected = ex.split_by_region(ex.care_rows(lines), geography)
     rows = rows.select(
@@ -113,11 +117,11 @@ def ingest_care(lines: DataFrame, geography: DataFrame) -> tuple[DataFrame, Data
     facts = _cells(rows.filter(F.col("year").isNotNull() & F.col("category").isNotNull()),
                    ["file_path", "line_no", "region_code", "year", "category"],
                    [({"indicator_id": ind}, comma_decimal(field(F.col("fields"), i))) for i, ind in CARE.items()])
-    facts = _latest_file(facts, ["region_code", "year", "indicator_id", "category"])
+    facts = _latest_file(facts, ["region_code", "year", "indicator_id", "category"], by_file)
     return canonical(facts), _rejects(rejected, ex.CARE_TABLE)
 
 
-def ingest_gdp(lines: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_gdp(lines: DataFrame, geography: DataFrame, by_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """GDP, GDP per worker and value added (indicators 29-40): twelve measures per row."""
     loadable = bounded_broadcast(gdp_measure_names(lines).filter("loadable").select("file_path"))
     rows, rejected = ex.split_by_region(ex.gdp_rows(lines).join(loadable, "file_path", "left_semi"), geography)
@@ -125,7 +129,7 @@ def ingest_gdp(lines: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataF
     facts = _cells(rows.filter(F.col("year").isNotNull()),
                    ["file_path", "line_no", "region_code", "year"],
                    [({"indicator_id": GDP_FIRST + k}, mixed(field(F.col("fields"), 3 + k))) for k in range(12)])
-    facts = _latest_file(facts, ["region_code", "year", "indicator_id"])
+    facts = _latest_file(facts, ["region_code", "year", "indicator_id"], by_file)
     return canonical(facts), _rejects(rejected, ex.GDP_TABLE)
 
 
@@ -153,7 +157,7 @@ def gdp_measure_names(lines: DataFrame) -> DataFrame:
 
 # --- commuter files ---------------------------------------------------------
 
-def ingest_commuters(lines: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_commuters(lines: DataFrame, geography: DataFrame, by_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """Incoming (101) and outgoing (102) commuters with six breakdowns per place."""
     rows = cm.commuter_total_rows(lines)
     codes = bounded_broadcast(geography.select(strip_ws(F.col("region_code")).alias("region_code")).distinct()
@@ -165,14 +169,14 @@ def ingest_commuters(lines: DataFrame, geography: DataFrame) -> tuple[DataFrame,
     facts = _cells(known, ["file_path", "line_no", "region_code", "year", "indicator_id"],
                    [({"gender": g, "nationality": n, "category": c}, cm.count_value(field(F.col("fields"), i)))
                     for i, g, n, c in cm.MEASURES])
-    facts = _latest_file(facts, ["region_code", "year", "indicator_id", "gender", "nationality", "category"])
+    facts = _latest_file(facts, ["region_code", "year", "indicator_id", "gender", "nationality", "category"], by_file)
     return canonical(facts), _rejects(rejected, "commuters")
 
 
 # --- wage workbooks ---------------------------------------------------------
 
 def ingest_wage_groups(sheets: DataFrame, geography: DataFrame, sheet: str, label, employees: int,
-                       median: int, brackets: int) -> tuple[DataFrame, DataFrame]:
+                       median: int, brackets: int, by_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """Employees, median wage and six bracket counts per region, group and year of one sheet.
 
     Rows hold code, name, group label, employees, six bracket counts and the
@@ -188,17 +192,17 @@ def ingest_wage_groups(sheets: DataFrame, geography: DataFrame, sheet: str, labe
                wb.sheet_number(wb.cell(4 + k))) for k in range(6)]
     facts = _cells(rows.withColumnRenamed("row_no", "line_no"),
                    ["file_path", "line_no", "region_code", "year"], cells)
-    facts = _latest_file(facts, ["region_code", "year", "indicator_id", "category"])
+    facts = _latest_file(facts, ["region_code", "year", "indicator_id", "category"], by_file)
     rejected = (wb.code_like_unknown_rows(candidates, geography)
                 .select("file_path", F.col("row_no").alias("line_no"), "region_code",
                         F.lit("unknown_region").alias("reason")))
     return canonical(facts), _rejects(rejected, sheet)
 
 
-def ingest_sector_wages(sheets: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_sector_wages(sheets: DataFrame, geography: DataFrame, by_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """Sheet 8.3: employees (92), median wage (93) and six bracket counts (94) per sector."""
     return ingest_wage_groups(sheets, geography, "8.3", wb.sector_category,
-                              SECTOR_EMPLOYEES, SECTOR_MEDIAN, SECTOR_BRACKETS)
+                              SECTOR_EMPLOYEES, SECTOR_MEDIAN, SECTOR_BRACKETS, by_file)
 
 
 def ingest_group_wages(sheets: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -214,7 +218,7 @@ def ingest_occupation_wages(sheets: DataFrame, geography: DataFrame) -> tuple[Da
                               OCCUPATION_EMPLOYEES, OCCUPATION_MEDIAN, OCCUPATION_BRACKETS)
 
 
-def ingest_low_wages(sheets: DataFrame, geography: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_low_wages(sheets: DataFrame, geography: DataFrame, by_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """Sheet 8.5: low-wage count (98) and percent (99) per threshold, all employees (100)."""
     candidates = wb.sheet_rows(sheets, "8.5")
     rows = wb.known_code_rows(candidates, geography)
@@ -225,7 +229,7 @@ def ingest_low_wages(sheets: DataFrame, geography: DataFrame) -> tuple[DataFrame
         cells.append(({"indicator_id": LOW_WAGE_PERCENT, "category": cat}, wb.sheet_number(wb.cell(4 + 2 * k))))
     facts = _cells(rows.withColumnRenamed("row_no", "line_no"),
                    ["file_path", "line_no", "region_code", "year"], cells)
-    facts = _latest_file(facts, ["region_code", "year", "indicator_id", "category"])
+    facts = _latest_file(facts, ["region_code", "year", "indicator_id", "category"], by_file)
     rejected = (wb.code_like_unknown_rows(candidates, geography)
                 .select("file_path", F.col("row_no").alias("line_no"), "region_code",
                         F.lit("unknown_region").alias("reason")))
