@@ -29,7 +29,8 @@ def commuter_flows(lines: DataFrame, geography: DataFrame) -> DataFrame:
     files = cm.commuter_files(lines).where("year is not null and direction != 'unknown'").select(
         "file_path", "year", "direction")
     rows = (lines.where(F.col("line_no") > cm.HEADER_LINE)
-            .select("file_path", "line_no", split_fields(clean_line(F.col("line"))).alias("f")))
+            .select("file_path", "line_no", split_fields(clean_line(F.col("line"))).alias("f"))
+            .where(F.size("f") >= cm.ROW_FIELDS))
     rows = rows.select("file_path", "line_no", clean_region_code(field(F.col("f"), 1)).alias("place"),
                        strip_ws(field(F.col("f"), 3)).alias("other"), cm.count_value(field(F.col("f"), 4)).alias("total"))
     places = geography.select(strip_ws(F.col("region_code")).alias("place")).distinct()

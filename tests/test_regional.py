@@ -115,3 +115,19 @@ def test_ratios_of_totals_and_care_types(spark):
     got = {(r.ratio_name, r.year): r.value for r in regional.care_and_sector_ratios(_facts(spark, rows)).collect()}
     assert got == {("places_per_home", 2020): 7.5, ("staff_per_place", 2020): 0.5, ("foreign_share", 2020): None,
                    ("partial_inpatient_share", 2020): 25.0}
+
+
+def test_flows_skip_short_rows_and_suppressed_totals(spark):
+    def row(place, other, total):
+        return f'"x";"{place}";"y";"{other}";{total};1;1;1;1;1'
+
+    def file(path, first, rows):
+        head = ["Gebietsstand: 2022", *[""] * 10, f"{first};;;;;;;;;"]
+        return [(path, k, line) for k, line in enumerate([*head, *rows])]
+
+    lines = (file("commuters/2022/ein/a.csv", "Arbeitsort", [row("05111", "05112", "1.200"), row("05111", "0", "9"), row("05111", "05113", "*"),
+                                                            '"x";"05111";"y";"05114";7', row("99", "05112", "5")])
+             + file("commuters/2022/aus/b.csv", "Wohnort", [row("05112", "05111", "1.100"), row("05112", "05111", "1.150")]))
+    geography = spark.createDataFrame([("05111",), ("05112",)], "region_code string")
+    got = regional.commuter_flows(spark.createDataFrame(lines, "file_path string, line_no int, line string"), geography).collect()
+    assert [tuple(r) for r in got] == [("05112", "05111", 2022, 1200, 1150, 50)]
