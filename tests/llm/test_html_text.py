@@ -38,6 +38,41 @@ def test_an_element_around_the_article_keeps_it(start):
     assert extract_text(page) == f"{LONG} {LONG}"
 
 
+BLOCK = f"<p>{LONG}</p><p>{LONG}</p>"
+LINKS = "<ul><li><a href='/1'>One more story</a></li><li><a href='/2'>Another story</a></li></ul>"
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"<main><h1>Title</h1><p class='lead'>A lead.</p><div class='body'>{BLOCK}</div></main>", f"Title A lead. {LONG} {LONG}"),
+    (f"<article><header><h1>Title</h1></header><div>{BLOCK}</div><p>The end.</p></article>", f"Title {LONG} {LONG} The end."),
+    (f"<div><section>{BLOCK}</section><section><p>Short.</p></section><section>{BLOCK}</section></div>",
+     f"{LONG} {LONG} Short. {LONG} {LONG}"),
+    (f"<main><article><h1>Title</h1><div>{BLOCK}</div><div class='comment-list'><p>{LONG}</p></div>"
+     f"<div class='related-articles'>{LINKS}</div><div class='ad-container'><p>Buy now</p></div></article></main>",
+     f"Title {LONG} {LONG}"),
+    (f"<main><h1>Title</h1><article>{BLOCK}</article></main>", f"Title {LONG} {LONG}"),
+    (f"<div class='post'><div class='post-header'><h1>Title</h1></div><div class='post-body'>{BLOCK}</div>"
+     f"<p>The end.</p></div><div>&copy; us</div>", f"Title {LONG} {LONG} The end."),
+    (f"<div id='page'><div id='head'>Site</div><div><h1>Title</h1><p>A lead.</p><div>{BLOCK}</div></div>"
+     f"<div id='foot'>&copy; us</div></div>", f"Title A lead. {LONG} {LONG}"),
+    (f"<article><div>{BLOCK}</div><h3>More</h3>{LINKS}</article>", f"{LONG} {LONG}"),
+    (f"<article><div>{BLOCK}</div><figure><img src=x><figcaption>A view.</figcaption></figure><div>{BLOCK}</div></article>",
+     f"{LONG} {LONG} A view. {LONG} {LONG}"),
+    (f"<article><h1>Title</h1><div><p>{LONG}</p><div class='relatedPosts'><p>Read on</p></div><p>Last.</p></div></article>",
+     f"Title {LONG} Last."),
+    (f"<main><article>{BLOCK}</article><article class='comment'><p>{LONG}</p></article></main>", f"{LONG} {LONG}"),
+    (f"<article><p>{LONG}</p><div class='newsletter-box'>{BLOCK}{BLOCK}</div></article>", LONG),
+    (f"<div id=content>Opening words.<div>{BLOCK}</div><blockquote>Said so.</blockquote></div>",
+     f"Opening words. {LONG} {LONG} Said so."),
+    (f"<article><h2>One</h2><div>{BLOCK}</div><h2>Two</h2><div>Brief.</div></article>", f"One {LONG} {LONG} Two Brief."),
+    (f"<body>{LINKS}{BLOCK}<p>Last.</p></body>", f"{LONG} {LONG} Last."),
+    (f"<article><div>{BLOCK}</div><p>See <a href='/x'>the long report of the office</a></p></article>",
+     f"{LONG} {LONG} See the long report of the office"),
+])
+def test_short_parts_of_the_article_stay_and_parts_around_it_go(page, text):
+    assert extract_text(f"<html><body>{MENU}{page}<footer>&copy; us</footer></body></html>") == text
+
+
 def test_long_parts_around_a_short_article_are_left_out():
     for part in ("<div id='comments'>", "<div class='cookie-notice'>", "<div class=sidebar>"):
         page = f"<form>{MENU}<div><p>{LONG}</p></div>{part}{f'<p>{LONG}</p>' * 9}</div></form>"
