@@ -187,10 +187,19 @@ def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 3,
                          distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` that stay: of each component the one with the smallest id.
+    """The rows of ``docs`` that stay: exactly one of each component, the one with the smallest id.
 
-    All columns stay as they are. A row without an id stays, as it can't be told apart.
+    All columns stay as they are. Rows are told apart by id and text, so rows that share an id
+    are judged one by one. Rows without an id come after all others.
     """
-    dropped = near_duplicate_components(docs, id, text, words, distance).where(
-        F.col(id) != F.col("component_id")).select(F.col(id).alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id] == dropped["_dropped"], "left_anti")
+    key = F.struct(F.col(id).isNull().alias("no_id"), F.col(id).alias("id"), F.xxhash64(text).alias("digest"))
+    keyed = docs.select(F.struct("*").alias("_row"), key.alias("_key"))
+    parts = near_duplicate_components(keyed.select("_key", F.col("_row")[text].alias("_text")), "_key", "_text", words, distance)
+    judged = save_shared(parts.groupBy("_key").agg(
+        F.count("*").alias("_copies"), F.min(F.col("_key") == F.col("component_id")).alias("_stays")), "near-duplicate-rows")
+    kept = keyed.join(judged.where("not _stays").select("_key"), "_key", "left_anti")
+    repeated = judged.where("_stays and _copies > 1").select("_key")
+    if not repeated.isEmpty():  # equal rows, of which any one may stay
+        kept = kept.join(repeated, "_key", "left_anti").unionByName(
+            kept.join(repeated, "_key", "left_semi").groupBy("_key").agg(F.first("_row").alias("_row")))
+    return kept.select("_row.*")

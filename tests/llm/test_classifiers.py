@@ -96,3 +96,9 @@ def test_samples_are_bounded_and_leave_out_odd_rows(spark):
     texts, names = draw_labelled(docs, labels.unionByName(labels), "label", 50)
     assert len(texts) == len(set(texts)) and 90 <= len(texts) <= 100 and names.count("a") <= 50
     assert draw_labelled(docs.limit(0), labels, "label", 50) == ([], [])
+
+
+def test_an_id_with_many_rows_gives_one_text_and_long_texts_a_part(spark):
+    docs = spark.createDataFrame([(1, f"text {k:03}") for k in range(500)] + [(2, "x" * (LONGEST + 9))], "doc_id long, text string")
+    texts, names = draw_labelled(docs, docs.select("doc_id", F.lit(1).alias("label")), "label", 50)
+    assert texts == ["text 000", "x" * LONGEST] and names == [1, 1]

@@ -65,7 +65,7 @@ LINKS = "<ul><li><a href='/1'>One more story</a></li><li><a href='/2'>Another st
     (f"<div id=content>Opening words.<div>{BLOCK}</div><blockquote>Said so.</blockquote></div>",
      f"Opening words. {LONG} {LONG} Said so."),
     (f"<article><h2>One</h2><div>{BLOCK}</div><h2>Two</h2><div>Brief.</div></article>", f"One {LONG} {LONG} Two Brief."),
-    (f"<body>{LINKS}{BLOCK}<p>Last.</p></body>", f"{LONG} {LONG} Last."),
+    (f"{LINKS}{BLOCK}<p>Last.</p>", f"{LONG} {LONG} Last."),
     (f"<article><div>{BLOCK}</div><p>See <a href='/x'>the long report of the office</a></p></article>",
      f"{LONG} {LONG} See the long report of the office"),
 ])

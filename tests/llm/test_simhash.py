@@ -73,3 +73,12 @@ def test_components_and_kept_documents(documents):
 
 def test_empty_table(documents):
     assert near_duplicate_components(documents([])).count() == 0
+
+
+def test_rows_with_one_id_are_judged_one_by_one(documents):
+    base = " ".join(f"w{k}" for k in range(400))
+    pairs = [(3, base), (5, base), (5, "another text, near to none"), (7, "twice the same row"), (7, "twice the same row"),
+             (None, "no id here, but seen twice"), (None, "no id here, but seen twice"), (None, base)]
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(documents(pairs)).collect()]
+    assert sorted(kept, key=str) == sorted([(3, base), (5, pairs[2][1]), (7, pairs[3][1]), (None, pairs[5][1])], key=str)
+    assert drop_near_duplicates(documents([])).count() == 0
