@@ -106,7 +106,8 @@ def group_correlated_bits(rows: int, both: np.ndarray, parts: int) -> list[list[
 
 def allocate_thresholds(rows: int, both: np.ndarray, groups: list[list[int]], distance: int) -> tuple[float, list[int]]:
     """Estimated work and thresholds (-1: partition unused) that add up as the principle asks."""
-    set_ = np.diag(both) / max(rows, 1)
+    rows = max(rows, 1)  # looking up values has its price for an empty table too
+    set_ = np.diag(both) / rows
     options = []
     for group in groups:
         near = np.zeros(distance + 1)  # chance that two fingerprints differ in so many bits of the group
