@@ -12,6 +12,7 @@ from statwerk.operators import panel
 from statwerk.operators.common import attach_group_stats, category_has_key, pct, plain_breakdowns, ratio, value_in
 from statwerk.operators.components import connected_components
 from statwerk.operators.dims import bounded_broadcast, checks_sizes_once
+from statwerk.operators.network import place_weights
 from statwerk.plans.datasets import ingest_all_exports
 from statwerk.plans.inputs import facts_of
 from statwerk.sources import commuters as cm
@@ -237,3 +238,12 @@ def upsert_indicator_catalogue_job(spark: SparkSession, folder: str) -> DataFram
     """The indicator catalogue after all delivered definitions."""
     t = Tables(spark, folder)
     return upsert_catalogue(t.indicators, t.indicator_changes)[0]
+
+
+@checks_sizes_once
+def commuter_network_weight_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The pull of every place in the commuter network of each year."""
+    t = Tables(spark, folder)
+    flows = commuter_flows(t.commuter_lines, t.geography).select(
+        "year", "home", "workplace", F.greatest("reported_by_workplace", "reported_by_home").alias("size"))
+    return place_weights(flows.where("home != workplace and size > 0"))
