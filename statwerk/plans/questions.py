@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from statwerk.functions.text import strip_ws
 from statwerk.operators.dims import bounded_broadcast, checks_sizes_once
+from statwerk.operators.facts import current_facts
 from statwerk.plans.analytics import BENCHMARK_CITY
-from statwerk.plans.inputs import facts_of
+from statwerk.session import save_shared
 from statwerk.tables import Tables
 
 # Words left out of search terms.
@@ -203,9 +204,8 @@ def asked_series(tags: DataFrame, matches: DataFrame, indicators: DataFrame) ->
                     F.when(F.size(years) > 0, F.array_max(years)).otherwise(DEFAULT_YEARS[1]).alias("_to")))
 
 
-def answer_questions(facts: DataFrame, tags: DataFrame, matches: DataFrame, indicators: DataFrame) -> DataFrame:
+def answer_questions(facts: DataFrame, asked: DataFrame) -> DataFrame:
     """The matched indicator's total series for the named regions and years, newest first, capped."""
-    asked = asked_series(tags, matches, indicators)
     rows = facts.filter(F.col("is_total")).select("indicator_id", "region_code", "year", "value")
     joined = asked.join(rows, ["indicator_id", "region_code"]).filter(F.col("year").between(F.col("_from"), F.col("_to")))
     w = Window.partitionBy("question_id").orderBy(F.col("year").desc(), F.col("region_code"))
@@ -216,7 +216,11 @@ def answer_questions(facts: DataFrame, tags: DataFrame, matches: DataFrame, indi
 
 @checks_sizes_once
 def answer_questions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers from the loads of the asked indicators and regions alone; both are part of a fact's key."""
     t = Tables(spark, folder)
     tags = tag_questions(t.user_questions, t.geography)
-    matches = match_indicators(tags, t.user_questions, t.indicators)
-    return answer_questions(facts_of(spark, folder), tags, matches, t.indicators)
+    asked = save_shared(asked_series(tags, match_indicators(tags, t.user_questions, t.indicators), t.indicators), "asked-series")
+    wanted = (asked.select("indicator_id", "region_code").distinct()
+              .join(bounded_broadcast(t.geography.select("geo_id", "region_code")), "region_code").select("indicator_id", "geo_id"))
+    loads = t.facts_legacy.join(bounded_broadcast(wanted), ["indicator_id", "geo_id"], "left_semi")
+    return answer_questions(current_facts(loads, t.geography, t.time_periods), asked)
