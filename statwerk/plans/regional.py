@@ -99,11 +99,12 @@ def shift_share(facts: DataFrame, start: int = 2010, end: int = 2023) -> DataFra
 
 def series_outliers(changes: DataFrame, least: int = 5, spreads: float = 5.0, points: float = 10.0) -> DataFrame:
     """Changes far outside the usual change of their series, by medians that outliers don't move."""
-    series = [c for c in FACT_KEY if c != "year"]
-    rows = attach_group_stats(changes.where("change_pct is not null"), series, F.count("*").alias("_n"),
-                              F.median("change_pct").alias("usual_change_pct"))
+    # A series is one region's figures over the years, few enough for a window, and already together for its changes.
+    series = Window.partitionBy(*[c for c in FACT_KEY if c != "year"])
+    rows = changes.where("change_pct is not null").withColumns({
+        "_n": F.count("*").over(series), "usual_change_pct": F.median("change_pct").over(series)})
     rows = rows.where(F.col("_n") >= least).withColumn("distance", F.abs(F.col("change_pct") - F.col("usual_change_pct")))
-    rows = attach_group_stats(rows, series, F.median("distance").alias("usual_spread"))
+    rows = rows.withColumn("usual_spread", F.median("distance").over(series))
     return rows.where((F.col("distance") > spreads * F.col("usual_spread")) & (F.col("distance") > points)).select(
         *FACT_KEY, "value", "prev_year", "prev_value", "change_pct", "usual_change_pct", "usual_spread", "distance")
 
